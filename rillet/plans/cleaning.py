@@ -291,36 +291,48 @@ def clean_table(
     return dedupe_stage(prepare(df, spec, now, options), spec, options).select(*spec.columns)
 
 
-def cleaning_report(
+REPORT_METRICS = ("rows_in", "rows_gated", "rows_scrubbed", "values_defaulted",
+                  "totals_repaired")
+
+
+def stage_stats(
     df: DataFrame, spec: CleanSpec, now: dt.datetime, options: CleanOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """One report row of what each stage did to ``df``.
-
-    Both inputs of the report are single-row aggregates (partial on the map
-    side); they are combined by a union and a sum, not a join.
-    """
+    """One row of per-stage counts over ``df`` (a map-side partial aggregate, no shuffle of rows)."""
     prepared = prepare(df, spec, now, options)
-    stats = prepared.agg(
+    return prepared.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col(GATED)).alias("rows_gated"),
         F.count_if(F.col(SCRUBBED)).alias("rows_scrubbed"),
-        F.sum(F.col(DEFAULTED)).cast("bigint").alias("values_defaulted"),
+        F.coalesce(F.sum(F.col(DEFAULTED)), F.lit(0)).cast("bigint").alias("values_defaulted"),
         F.count_if(F.col(REPAIRED)).alias("totals_repaired"),
-        F.lit(0).cast("bigint").alias("rows_out"),
     )
-    kept = dedupe_stage(prepared, spec, options).agg(
-        *[F.lit(0).cast("bigint").alias(c) for c in
-          ("rows_in", "rows_gated", "rows_scrubbed", "values_defaulted", "totals_repaired")],
+
+
+def report_row(stats: DataFrame, table_name: str, rows_out: Column) -> DataFrame:
+    """Shape stage counts and the surviving row count into a report row."""
+    return stats.select(
+        F.lit(table_name).alias("table_name"),
+        *REPORT_METRICS[:5],
+        (F.col("rows_in") - rows_out).cast("bigint").alias("rows_deleted"),
+        rows_out.cast("bigint").alias("rows_out"),
+    )
+
+
+def cleaning_report(
+    df: DataFrame, spec: CleanSpec, now: dt.datetime, options: CleanOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """One report row of what each stage did to ``df``.
+
+    Both inputs of the report are single-row aggregates (partial on the map
+    side); they are combined by a union and a sum, not a join.
+    """
+    stats = stage_stats(df, spec, now, options).withColumn("rows_out", F.lit(0).cast("bigint"))
+    kept = dedupe_stage(prepare(df, spec, now, options), spec, options).agg(
+        *[F.lit(0).cast("bigint").alias(c) for c in REPORT_METRICS],
         F.count(F.lit(1)).alias("rows_out"),
     )
-    metrics = ("rows_in", "rows_gated", "rows_scrubbed", "values_defaulted", "totals_repaired",
-               "rows_out")
     summed = stats.unionByName(kept).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in metrics]
-    )
-    return summed.select(
-        F.lit(spec.table_name).alias("table_name"),
-        "rows_in", "rows_gated", "rows_scrubbed", "values_defaulted", "totals_repaired",
-        (F.col("rows_in") - F.col("rows_out")).alias("rows_deleted"),
-        "rows_out",
+        *[F.sum(c).cast("bigint").alias(c) for c in (*REPORT_METRICS, "rows_out")]
     )
+    return report_row(summed, spec.table_name, F.col("rows_out"))

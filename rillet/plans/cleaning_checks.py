@@ -261,38 +261,78 @@ def _all_shop(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: _shop(spark, tables_dir, name) for name in SHOP_TABLES}
 
 
+def _clean_stored(
+    spark: SparkSession, tables_dir: str, table: str, options: CleanOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Clean one shop table as a job: commit it under a fresh run folder and read it back."""
+    from rillet.plans.cleaning_run import clean_and_store
+    from rillet.sources.sinks import scratch_root
+
+    root = scratch_root(spark, f"clean-{table}")
+    path = clean_and_store(
+        spark, _shop(spark, tables_dir, table), table, f"{root}/tables", RUN_TIME,
+        error_log=f"{root}/error_log", options=options,
+    )
+    return spark.read.schema(_cleaned_schema(table)).parquet(path)
+
+
+def _cleaned_schema(table: str):
+    from pyspark.sql import types as T
+
+    from rillet.sources.tables import SCHEMAS
+
+    base = SCHEMAS[SHOP_TABLES[table]]
+    if table == "products":
+        return T.StructType(
+            [T.StructField(f.name, T.DoubleType(), True) if f.name in ("price", "cost") else f
+             for f in base.fields]
+        )
+    return base
+
+
 def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned customers."""
-    return clean_table(_shop(spark, tables_dir, "customers"), CUSTOMERS, RUN_TIME)
+    """Cleaned customers, committed as a new table version."""
+    return _clean_stored(spark, tables_dir, "customers")
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned orders, totals compared at six significant digits."""
-    return clean_table(_shop(spark, tables_dir, "orders"), ORDERS, RUN_TIME)
+    return _clean_stored(spark, tables_dir, "orders")
 
 
 def clean_orders_exact_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned orders, totals compared exactly."""
-    return clean_table(
-        _shop(spark, tables_dir, "orders"), ORDERS, RUN_TIME, CleanOptions(exact_total=True)
-    )
+    return _clean_stored(spark, tables_dir, "orders", CleanOptions(exact_total=True))
 
 
 def clean_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned order lines with recomputed totals."""
-    return clean_table(_shop(spark, tables_dir, "order_items"), ORDER_ITEMS, RUN_TIME)
+    return _clean_stored(spark, tables_dir, "order_items")
 
 
 def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned products, the earliest kept per SKU."""
-    return clean_table(_shop(spark, tables_dir, "products"), PRODUCTS, RUN_TIME)
+    return _clean_stored(spark, tables_dir, "products")
 
 
 def clean_products_keep_unkeyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned products keeping every product that arrived without a SKU."""
-    return clean_table(
-        _shop(spark, tables_dir, "products"), PRODUCTS, RUN_TIME,
-        CleanOptions(dedupe_defaulted=False),
+    return _clean_stored(spark, tables_dir, "products", CleanOptions(dedupe_defaulted=False))
+
+
+def clean_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly run over all four shop tables; returns its report rows.
+
+    Writes the cleaned tables, the run log and (on failure) the error log
+    under a fresh run folder.
+    """
+    from rillet.plans.cleaning_run import run_cleaning
+    from rillet.sources.sinks import scratch_root
+
+    root = scratch_root(spark, "clean-shop-tables")
+    return run_cleaning(
+        spark, _all_shop(spark, tables_dir), f"{root}/tables", RUN_TIME,
+        run_log=f"{root}/run_log", error_log=f"{root}/error_log",
     )
 
 
