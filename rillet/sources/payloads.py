@@ -1,11 +1,13 @@
 """Landed API payloads: classification, flattening and typed observations.
 
-A body is parsed once with ``try_parse_json`` into a VARIANT; that single
-parse tells malformed text (NULL) from valid JSON, and ``try_variant_get``
-then extracts the ``observations`` array without a second parse. Elements are
-read as variants too, so a stray non-object element yields NULL fields
-instead of voiding the whole array. Everything runs per row inside the JVM;
-only the jobs that need one row per fetch or per key add a shuffle.
+Bodies are read with ``from_json`` and a fixed schema, which streams the text
+straight into ``array<struct<date, value>>`` (a truncated body gives no array,
+never a partial one). Only when that finds no array is the body parsed again
+as a VARIANT (``try_parse_json``): that rare path still reads an array whose
+elements are not all objects (such elements get NULL fields), and tells
+malformed text (NULL) from valid JSON without the field. Everything runs per
+row inside the JVM; only the jobs that need one row per fetch or per key add
+a shuffle.
 
 Validity of an observation:
 
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from rillet.functions.dates import parse_iso_date
 from rillet.functions.numbers import parse_decimal
 
-BODY = "__json"
 OBS = "__obs"
 
 
@@ -42,16 +43,36 @@ def element_value_text(element: Column) -> Column:
 
 
 def element_valid(element: Column) -> Column:
-    """True when an observation element has a valid date and value."""
-    return parse_iso_date(element_date_text(element)).isNotNull() & parse_decimal(
-        element_value_text(element)
+    """True when an observation element (``struct<date, value>``) is valid."""
+    return parse_iso_date(element.getField("date")).isNotNull() & parse_decimal(
+        element.getField("value")
     ).isNotNull()
 
 
+OBSERVATIONS_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
+
+
+def _variant_observations(body: Column) -> Column:
+    arr = F.try_variant_get(F.try_parse_json(body), "$.observations", "array<variant>")
+    return F.transform(
+        arr,
+        lambda e: F.struct(element_date_text(e).alias("date"), element_value_text(e).alias("value")),
+    )
+
+
+def observations_array(body: Column) -> Column:
+    """The body's observations as ``array<struct<date, value>>``, NULL when it has none.
+
+    ``coalesce`` evaluates the variant fallback only for rows where the fast
+    fixed-schema read found no array.
+    """
+    fast = F.from_json(body, OBSERVATIONS_SCHEMA).getField("observations")
+    return F.coalesce(fast, _variant_observations(body))
+
+
 def with_observations(payloads: DataFrame) -> DataFrame:
-    """Add the parsed body (``__json``) and its observations array (``__obs``)."""
-    parsed = payloads.withColumn(BODY, F.try_parse_json(F.col("body")))
-    return parsed.withColumn(OBS, F.try_variant_get(F.col(BODY), "$.observations", "array<variant>"))
+    """Add the body's observations array as ``__obs``."""
+    return payloads.withColumn(OBS, observations_array(F.col("body")))
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -69,13 +90,14 @@ def classified(payloads: DataFrame) -> DataFrame:
     obs = F.col(OBS)
     http_error = ~http_ok(F.col("http_status"))
     n_valid = F.size(F.filter(obs, element_valid))
+    # A body with an array is valid JSON, so the second parse runs only for the rest.
     status = (
         F.when(http_error, F.lit("http_error"))
-        .when(F.col(BODY).isNull(), F.lit("malformed"))
-        .when(obs.isNull(), F.lit("missing_field"))
-        .when(F.size(obs) == 0, F.lit("empty"))
-        .when(n_valid == 0, F.lit("no_valid_rows"))
-        .otherwise(F.lit("ok"))
+        .when(obs.isNotNull() & (F.size(obs) == 0), F.lit("empty"))
+        .when(obs.isNotNull() & (n_valid == 0), F.lit("no_valid_rows"))
+        .when(obs.isNotNull(), F.lit("ok"))
+        .when(F.try_parse_json(F.col("body")).isNull(), F.lit("malformed"))
+        .otherwise(F.lit("missing_field"))
     )
     return parsed.select(
         "fetch_id",
@@ -105,8 +127,8 @@ def elements(payloads: DataFrame) -> DataFrame:
         "series_id",
         "fetched_at",
         F.col("pos").cast("bigint").alias("position"),
-        element_date_text(F.col("elem")).alias("date_text"),
-        element_value_text(F.col("elem")).alias("value_text"),
+        F.col("elem.date").alias("date_text"),
+        F.col("elem.value").alias("value_text"),
     )
 
 
