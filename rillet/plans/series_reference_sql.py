@@ -2,7 +2,7 @@
 
 Each constant states a job's result over views named like the input tables.
 The shared common table expressions build the valid observations the same
-way the contracts of the jobs describe them.
+way the jobs themselves define them.
 """
 
 # Payload rows deduplicated, usable bodies, and one row per array element.
