@@ -85,3 +85,21 @@ def test_near_duplicates_are_removed_orders_with_other_totals(spark, folder):
     removed_by_rounding = exact_kept - set(kept)
     assert removed_by_rounding <= {r.removed_order_id for r in rows}
     assert len({r.removed_order_id for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_orphaned_order_items_match_python(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
+    orders = {r.order_id for r in C.clean_orders(spark, tables_dir).select("order_id").collect()}
+    products = {r.product_id for r in C.clean_products(spark, tables_dir).select("product_id").collect()}
+    expected = {}
+    for r in C.clean_order_items(spark, tables_dir).select("order_item_id", "order_id", "product_id").collect():
+        missing_order = r.order_id is None or r.order_id not in orders
+        missing_product = r.product_id is None or r.product_id not in products
+        if missing_order or missing_product:
+            expected[r.order_item_id] = (missing_order, missing_product)
+    got = {
+        r.order_item_id: (r.missing_order, r.missing_product)
+        for r in C.orphaned_order_items(spark, tables_dir).collect()
+    }
+    assert got == expected
