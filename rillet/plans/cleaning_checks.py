@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.numbers import number_or_zero
 from rillet.functions.text import ci_key
 from rillet.operators.broadcast import broadcast_if_small
-from rillet.operators.components import connected_components
+from rillet.operators.components import connected_components, hub_ties
 from rillet.operators.dedupe import keep_first, survivor_map
 from rillet.plans.cleaning import (
     CUSTOMERS,
@@ -37,6 +37,7 @@ from rillet.plans.cleaning import (
     prepare,
     scrub_stage,
 )
+from rillet.sources.shared_tables import SharedTables
 from rillet.sources.tables import read_table
 
 # The run time pinned for the reporting runners, so reruns agree.
@@ -225,7 +226,7 @@ def survivor_estimates(
     return out
 
 
-def identity_clusters(customers: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Customers grouped into identities linked through a shared e-mail or phone.
 
     E-mails link when equal after lower-casing and removing tabs, LF, CR and
@@ -244,10 +245,11 @@ def identity_clusters(customers: DataFrame, checkpoint_every: int = 4) -> DataFr
             )
         ).alias("link"),
     ).filter(F.col("link").isNotNull())
-    labels = connected_components(
-        customers.select(F.col("customer_id").alias("node")), edges, checkpoint_every
+    tables = SharedTables(customers.sparkSession, "identity-clusters")
+    found = connected_components(hub_ties(edges), tables)
+    return customers.join(found, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id")
     )
-    return labels.select(F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"))
 
 
 # --- runners over a folder of tables -------------------------------------------------
