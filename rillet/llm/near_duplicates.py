@@ -8,8 +8,9 @@
 3. Bands of bins give bucket keys. In each bucket all documents are tied to the
    least one: a star, not all pairs. Ties are confirmed on the full sets.
 4. Where a bucket still spans several components, two of its other members may be
-   similar although neither is to the hub. Those members' signatures are compared
-   in blocks, and the likely pairs across components are confirmed in the same way.
+   similar although neither is to the hub. Such members meet in blocks of bounded
+   size. A pair is compared only in the first bucket that it shares, and only while
+   its components are apart, so a block gives fewer links than it has members.
 5. Confirmed links and classes give components, named by their least doc_id.
 """
 
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 BINS, BAND_BINS = 128, 4
 #: Members of a bucket whose signatures meet in one task.
-CHUNK = 2048
+CHUNK = 1024
 #: Bins that pairs of step 4 must share, in hundredths: four standard errors under SIMILARITY.
 LIKELY = 60
 
@@ -73,55 +74,71 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
+def band_keys(bins: np.ndarray) -> np.ndarray:
+    """A bucket key for each band of a signature."""
+    groups = bins.reshape(-1, BAND_BINS)
+    keys = ngrams(groups.T.ravel(), tuple(range(0, groups.size, len(groups))))
+    return mix(keys + np.arange(len(groups), dtype=np.uint64)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, text -> set size, 128-bit name of the set, band keys and one byte of each bin."""
+    """doc_id, text -> set size, 128-bit name of the set, band keys."""
     for batch in batches:
-        sizes, names, bands, bins = [], [], [], []
+        sizes, names, bands = [], [], []
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
-            if not len(shingles):
-                names.append(None), bands.append(None), bins.append(None)
-                continue
-            names.append(np.array([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)]).tobytes())
-            values = signature(shingles)
-            groups = values.reshape(-1, BAND_BINS)
-            keys = ngrams(groups.T.ravel(), tuple(range(0, groups.size, len(groups))))
-            bands.append(mix(keys + np.arange(len(groups), dtype=np.uint64)).view(np.int64))
-            bins.append(mix(values).astype(np.uint8).tobytes())
+            names.append(np.array([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)]).tobytes() if len(shingles) else None)
+            bands.append(band_keys(signature(shingles)) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(bins, pa.binary())],
-            ["doc_id", "n_shingles", "set_name", "bands", "bins"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_name", "bands"],
         )
 
 
-def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two texts' full shingle sets are similar enough to link."""
-    out = []
-    for x, y in zip(shingle_sets(a), shingle_sets(b)):
-        small, large = sorted((len(x), len(y)))
-        common = len(np.intersect1d(x, y, assume_unique=True)) if 100 * small >= SIMILARITY * large else 0
-        out.append(small > 0 and 100 * common >= SIMILARITY * (small + large - common))
-    return pa.array(out, pa.bool_())
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two shingle sets have enough in common to link their texts."""
+    small, large = sorted((len(x), len(y)))
+    if not small or 100 * small < SIMILARITY * large:
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= SIMILARITY * (small + large - common)
+
+
+def _similar_texts(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([similar(x, y) for x, y in zip(shingle_sets(a), shingle_sets(b))], pa.bool_())
 
 
-def _likely_pairs(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a bucket's two chunks, of different components, that share enough bins."""
+def _packed_sets(text: pa.Array) -> pa.Array:
+    return pa.array([shingles.tobytes() for shingles in shingle_sets(text)], pa.binary())
+
+
+def _links_in_block(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+    """Links that join components among the members of one or two chunks of a bucket."""
+    bucket, row, column = key
+    members = members.sort_values("doc_id")
+    ids, parts, chunks = (members[c].to_numpy().copy() for c in ("doc_id", "component", "chunk"))
+    sets = [np.frombuffer(x, np.uint64) for x in members["shingles"]]
+    bins = np.array([signature(x) for x in sets])
+    keys = np.array([band_keys(x) for x in bins])
+    band = int(np.argmax(keys[0] == bucket))
     found = []
-    if len(left) and len(right):
-        bins = np.frombuffer(b"".join(right["bins"]), np.uint8).reshape(-1, BINS)
-        ids, parts = right["doc_id"].to_numpy(), right["component"].to_numpy()
-        for doc, part, own in zip(left["doc_id"], left["component"], left["bins"]):
-            other = np.flatnonzero((parts != part) & (ids > doc))
-            shared = (bins[other] == np.frombuffer(own, np.uint8)).sum(axis=1)
-            found.append(pd.DataFrame({"a": doc, "b": ids[other[100 * shared >= LIKELY * BINS]]}))
-    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    for i in range(len(ids) - 1):
+        apart = (parts[i + 1 :] != parts[i]) & ((row == column) | (chunks[i + 1 :] != chunks[i]))
+        rest = i + 1 + np.flatnonzero(apart)
+        rest = rest[~(keys[rest, :band] == keys[i, :band]).any(axis=1)]
+        shared = (bins[rest] == bins[i]).sum(axis=1)
+        for j in rest[np.argsort(-shared, kind="stable")][: int((100 * shared >= LIKELY * BINS).sum())]:
+            if parts[i] != parts[j] and similar(sets[i], sets[j]):
+                found.append((ids[i], ids[j]))
+                parts[parts == parts[j]] = parts[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar on their full shingle sets."""
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(second, "b").join(first, "a").where(F.arrow_udf(_similar, "boolean")("text_a", "text_b")).select("a", "b")
+    return pairs.join(second, "b").join(first, "a").where(F.arrow_udf(_similar_texts, "boolean")("text_a", "text_b")).select("a", "b")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -142,7 +159,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     tables = SharedTables(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = tables.write(
-        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_name binary, bands array<long>, bins binary"), "sketches"
+        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_name binary, bands array<long>"), "sketches"
     )
     known = sketches.where("doc_id is not null and n_shingles > 0")
     classes = tables.write(known.groupBy("set_name").agg(F.min("doc_id").alias("class_id")), "classes")
@@ -161,22 +178,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = _with_component(members.where("members > 2 and doc_id > hub"), components, "doc_id")
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rest")).where("low < high")
     open_buckets = tables.write(open_buckets.select("bucket", F.ceil(F.col("rest") / CHUNK).cast("int").alias("chunks")), "open-buckets")
-    waiting = tables.write(
-        placed.select("bucket", "doc_id", "component").join(open_buckets, "bucket").join(heads.select("doc_id", "bins").dropDuplicates(["doc_id"]), "doc_id")
-        .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")),
-        "waiting",
-    )
-    every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    left = waiting.select("bucket", F.col("chunk").alias("row"), every.alias("column"), "doc_id", "component", "bins")
-    right = waiting.select("bucket", every.alias("row"), F.col("chunk").alias("column"), "doc_id", "component", "bins")
-    likely = (
-        left.groupBy("bucket", "row", "column").cogroup(right.groupBy("bucket", "row", "column"))
-        .applyInPandas(_likely_pairs, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+    waiting = tables.write(placed.select("bucket", "doc_id", "component").join(open_buckets, "bucket"), "waiting")
+    sets = candidates.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.arrow_udf(_packed_sets, "binary")("text").alias("shingles"))
+    blocks = (
+        waiting.join(tables.write(sets, "sets"), "doc_id")
+        .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .groupBy("bucket", F.least("chunk", "other").alias("row"), F.greatest("chunk", "other").alias("column"))
     )
-    more = tables.write(_confirmed(likely, candidates), "other-links")
+    more = tables.write(blocks.applyInPandas(_links_in_block, "a long, b long"), "other-links")
 
     same_class = known.join(classes, "set_name").where("doc_id > class_id").select("class_id", "doc_id")
-    components = connected_components(links.unionByName(more).unionByName(same_class.toDF("a", "b")), tables)
+    components = connected_components(components.toDF("a", "b").unionByName(more).unionByName(same_class.toDF("a", "b")), tables)
     out = _with_component(sketches.select("doc_id", "n_shingles"), components, "doc_id")
     return out.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
 
