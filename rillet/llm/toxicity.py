@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.text_blocks import FOLDED_TERMS, ngrams, runs, stretch_hash, text_blocks, within
+from rillet.llm.text_blocks import FOLDED_TERMS, LETTERS, ngrams, runs, stretch_hash, text_blocks, within
 from rillet.sources.shared_tables import SharedTables
 
 HASH_BITS = 20
@@ -28,9 +28,6 @@ STEM_BYTES = (4, 5, 6)
 TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.3
 
-#: Bytes of letters and digits, and all of non-ASCII characters.
-LETTERS = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
-
 
 @dataclass
 class Weights:
