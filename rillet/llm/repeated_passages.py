@@ -29,7 +29,7 @@ from rillet.sources.shared_tables import SharedTables
 LENGTH = 200
 GRAM = 48
 #: Pieces in one suffix array, about, and those of one anchor that are cut up further.
-BLOCK_PIECES, CROWD = 4000, 4000
+BLOCK_PIECES, CROWD = 2000, 4000
 #: String starts in each part of a piece from a crowded anchor.
 PART = 20
 
@@ -72,7 +72,7 @@ def anchored_runs(block: Block) -> list[np.ndarray]:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch.column("text"), 4 << 20):
+        for block in text_blocks(batch.column("text")):
             text, *columns = anchored_runs(block)
             rows = pa.array(text + block.first)
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
@@ -111,15 +111,15 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Ranks of prefixes are doubled in length; equal ranks at each length also give the
     common prefixes, longest step first.
     """
-    ranks = [np.unique(data, return_inverse=True)[1].astype(np.int64)]
+    ranks = [np.unique(data, return_inverse=True)[1].astype(np.int32)]
     n, size = len(data), 1
     while size < 512:
         after = np.zeros(n, np.int64)
         after[: n - size] = ranks[-1][size:] + 1
-        pair = (ranks[-1] << 32) | after
+        pair = (ranks[-1].astype(np.int64) << 32) | after
         order = np.argsort(pair, kind="stable")
         new = np.concatenate([[0], np.cumsum(np.diff(pair[order]) != 0)])
-        rank = np.empty(n, np.int64)
+        rank = np.empty(n, np.int32)
         rank[order] = new
         ranks.append(rank)
         size *= 2
