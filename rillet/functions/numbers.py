@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Plain decimal number: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647

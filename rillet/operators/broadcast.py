@@ -1,8 +1,8 @@
 """Broadcast only behind a size check.
 
 Dimension tables are expected to be small, but none of them is trusted to
-stay so: the check counts at most ``max_rows + 1`` rows (for a Parquet table
-mostly footers) and broadcasts only when the table fits. Otherwise the join
+stay so: the check counts the rows, each partition its own (for a Parquet
+table from footers), and broadcasts only when the table fits. Otherwise the join
 stays a shuffle join, which AQE may still turn into a broadcast at run time.
 """
 
@@ -18,7 +18,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(

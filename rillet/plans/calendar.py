@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.dates import CALENDAR_COLUMNS, calendar_attributes
+from rillet.sources.sinks import read_current, scratch_root, write_version
 from rillet.sources.tables import read_table
 
 DEFAULT_START = "2018-01-01"
@@ -93,8 +94,11 @@ def reporting_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_for_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A calendar spanning the stored observation dates."""
-    return calendar_for_dates(read_table(spark, tables_dir, "series_values"), "obs_date")
+    """A calendar spanning the stored observation dates, rebuilt as a table and read back."""
+    calendar = calendar_for_dates(read_table(spark, tables_dir, "series_values"), "obs_date")
+    root = scratch_root(spark, "calendar")
+    write_version(calendar, root)
+    return read_current(spark, root, calendar.schema)
 
 
 def series_on_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

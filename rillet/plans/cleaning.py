@@ -24,6 +24,7 @@ Deleting a duplicate does not repoint rows of other tables that refer to it;
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -178,7 +179,8 @@ DEFAULT_OPTIONS = CleanOptions()
 
 
 def _now_literal(now: dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    # Text, as a datetime literal would shift with the session time zone.
+    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def gate_flag(spec: CleanSpec) -> Column:
@@ -266,7 +268,9 @@ def dedupe_columns(
         if kind == "ci":
             keys.append(F.rtrim(col) if options.case_sensitive else ci_key(col))
         elif kind == "millis":
-            keys.append(F.date_trunc("millisecond", col))
+            # Taking off the rest keeps the wall-clock time; date_trunc would go through the session time zone.
+            below = F.extract(F.lit("SECOND"), col) % F.lit(Decimal("0.001"))
+            keys.append(col - F.make_dt_interval(secs=below))
         elif kind == "sig6":
             keys.append(col if options.exact_total else significant_digits_key(col, 6))
         else:

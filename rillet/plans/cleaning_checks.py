@@ -122,7 +122,7 @@ def keep_first_raw_customers(customers: DataFrame) -> DataFrame:
     """
     keys = [ci_key(F.coalesce(F.col(c), F.lit(""))) for c in ("first_name", "last_name", "email")]
     order = [
-        F.coalesce(F.col("created_at"), F.lit(dt.datetime(1900, 1, 1)).cast("timestamp_ntz")),
+        F.coalesce(F.col("created_at"), F.lit("1900-01-01").cast("timestamp_ntz")),
         F.col("customer_id"),
     ]
     return keep_first(customers, keys, order).select(*CUSTOMERS.columns)
@@ -159,6 +159,10 @@ def orphaned_order_rows(orders: DataFrame, customers: DataFrame, now: dt.datetim
         "customer_id", F.lit(True).alias("kept")
     )
     status = customers.select("customer_id").join(kept_ids, "customer_id", "left")
+    # Salts spread the orders of one busy customer, and those without a customer, over several tasks.
+    salts = 16
+    status = status.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    clean_orders = clean_orders.withColumn("salt", F.pmod(F.xxhash64("order_id"), F.lit(salts)).cast("int"))
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
         .when(F.col("kept").isNull() & F.col("known").isNull(), F.lit("unknown_customer"))
@@ -166,7 +170,7 @@ def orphaned_order_rows(orders: DataFrame, customers: DataFrame, now: dt.datetim
     )
     return (
         clean_orders.join(
-            status.select("customer_id", "kept", F.lit(True).alias("known")), "customer_id", "left"
+            status.select("customer_id", "salt", "kept", F.lit(True).alias("known")), ["customer_id", "salt"], "left"
         )
         .select("order_id", "customer_id", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
@@ -226,6 +230,25 @@ def survivor_estimates(
     return out
 
 
+def order_summary(customers: DataFrame, orders: DataFrame, now: dt.datetime) -> DataFrame:
+    """Order count and total spend of each cleaned customer.
+
+    Orders of removed duplicates are repointed to the survivor before they are
+    cleaned, so an order recorded under two copies of a customer counts once.
+    """
+    survivors = duplicate_map(customers, now).select(F.col("removed_id").alias("customer_id"), "kept_id")
+    repointed = orders.join(survivors, "customer_id", "left").withColumn(
+        "customer_id", F.coalesce("kept_id", "customer_id")
+    ).select(*orders.columns)
+    spent = clean_table(repointed, ORDERS, now).groupBy("customer_id").agg(
+        F.count("*").alias("order_count"), F.sum("order_total").alias("total_spend")
+    )
+    return clean_table(customers, CUSTOMERS, now).select("customer_id").join(spent, "customer_id", "left").select(
+        "customer_id", F.coalesce("order_count", F.lit(0).cast("long")).alias("order_count"),
+        F.coalesce("total_spend", F.lit(0.0)).alias("total_spend"),
+    )
+
+
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Customers grouped into identities linked through a shared e-mail or phone.
 
@@ -428,3 +451,8 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     """Customer identities linked through e-mail or phone."""
     return identity_clusters(_shop(spark, tables_dir, "customers"))
 
+
+
+def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and spend per cleaned customer."""
+    return order_summary(_shop(spark, tables_dir, "customers"), _shop(spark, tables_dir, "orders"), RUN_TIME)

@@ -349,10 +349,10 @@ def series_database_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored rows routed and typed per catalog series."""
-    return typed_views(
-        read_table(spark, tables_dir, "series_values"), read_table(spark, tables_dir, "series_catalog")
-    )
+    """Stored rows routed and typed per catalog series; also creates each series' own view."""
+    store, catalog = (read_table(spark, tables_dir, t) for t in ("series_values", "series_catalog"))
+    register_series_views(spark, store, catalog)
+    return typed_views(store, catalog)
 
 
 def series_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,11 +49,22 @@ def element_valid(element: Column) -> Column:
     ).isNotNull()
 
 
-OBSERVATIONS_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
+OBSERVATIONS_SCHEMA = "array<struct<observations: array<struct<date: string, value: string>>>>"
+
+
+def _in_array(body: Column) -> Column:
+    """The body as the only element of a JSON array, so text after its end makes it invalid."""
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def _valid_json(body: Column) -> Column:
+    parsed = F.try_parse_json(_in_array(body))
+    one = F.try_variant_get(parsed, "$[0]", "variant").isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(one, F.lit(False))
 
 
 def _variant_observations(body: Column) -> Column:
-    arr = F.try_variant_get(F.try_parse_json(body), "$.observations", "array<variant>")
+    arr = F.when(_valid_json(body), F.try_variant_get(F.try_parse_json(_in_array(body)), "$[0].observations", "array<variant>"))
     return F.transform(
         arr,
         lambda e: F.struct(element_date_text(e).alias("date"), element_value_text(e).alias("value")),
@@ -66,8 +77,10 @@ def observations_array(body: Column) -> Column:
     ``coalesce`` evaluates the variant fallback only for rows where the fast
     fixed-schema read found no array.
     """
-    fast = F.from_json(body, OBSERVATIONS_SCHEMA).getField("observations")
-    return F.coalesce(fast, _variant_observations(body))
+    fast = F.from_json(_in_array(body), OBSERVATIONS_SCHEMA, {"allowSingleQuotes": "false"})
+    # The lambda names the parsed array, so that it is not parsed for each use.
+    only = F.get(F.transform(F.array(fast), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0)))), F.lit(0))
+    return F.coalesce(only.getField("observations"), _variant_observations(body))
 
 
 def with_observations(payloads: DataFrame) -> DataFrame:
@@ -96,7 +109,7 @@ def classified(payloads: DataFrame) -> DataFrame:
         .when(obs.isNotNull() & (F.size(obs) == 0), F.lit("empty"))
         .when(obs.isNotNull() & (n_valid == 0), F.lit("no_valid_rows"))
         .when(obs.isNotNull(), F.lit("ok"))
-        .when(F.try_parse_json(F.col("body")).isNull(), F.lit("malformed"))
+        .when(~_valid_json(F.col("body")), F.lit("malformed"))
         .otherwise(F.lit("missing_field"))
     )
     return parsed.select(
@@ -118,10 +131,11 @@ def elements(payloads: DataFrame) -> DataFrame:
     Columns: fetch_id, series_id, fetched_at, position (0-based), date_text,
     value_text. Copies of a landed row are not removed here.
     """
-    parsed = usable(with_observations(payloads))
+    # The outer form keeps the filter above the parsed array, so each body is parsed once.
+    parsed = with_observations(payloads.filter(http_ok(F.col("http_status"))))
     exploded = parsed.select(
-        "fetch_id", "series_id", "fetched_at", F.posexplode(F.col(OBS)).alias("pos", "elem")
-    )
+        "fetch_id", "series_id", "fetched_at", F.posexplode_outer(F.col(OBS)).alias("pos", "elem")
+    ).filter(F.col("pos").isNotNull())
     return exploded.select(
         "fetch_id",
         "series_id",

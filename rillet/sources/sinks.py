@@ -16,11 +16,13 @@ import time
 import traceback
 import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+PACKAGE = Path(__file__).resolve().parents[1]
 VERSION_PREFIX = "v="
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -127,12 +129,14 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def _error_details(exc: BaseException) -> tuple[str, int | None]:
+    """Error code, and the last line of this package that the error passed through."""
     if isinstance(exc, PySparkException):
         code = exc.getCondition() or type(exc).__name__
     else:
         code = type(exc).__name__
     frames = traceback.extract_tb(exc.__traceback__)
-    line = frames[-1].lineno if frames else None
+    own = [f for f in frames if Path(f.filename).is_relative_to(PACKAGE)]
+    line = (own or frames)[-1].lineno if frames else None
     return code, line
 
 
@@ -148,7 +152,7 @@ def log_failure(
     code, line = _error_details(exc)
     row = (
         str(uuid.uuid4()),
-        str(exc)[:4000],
+        str(exc),
         now or dt.datetime.now(),
         procedure,
         batch_info,

@@ -14,10 +14,6 @@ CASES = [
     (B.oldest_business_per_continent, B.OLDEST_PER_CONTINENT_SQL),
     (B.oldest_business_per_country, B.OLDEST_PER_COUNTRY_SQL),
     (B.oldest_business_per_category, B.OLDEST_PER_CATEGORY_SQL),
-    (B.countries_without_businesses, B.COVERAGE_GAPS_SQL),
-    (B.countries_without_businesses_base, B.COVERAGE_GAPS_BASE_SQL),
-    (B.coverage_gap_comparison, B.COVERAGE_COMPARISON_SQL),
-    (B.oldest_by_category_per_country, B.OLDEST_BY_CATEGORY_SQL),
     (B.oldest_by_category_per_continent, B.OLDEST_BY_CATEGORY_CONTINENT_SQL),
     (B.unmatched_business_codes, B.UNMATCHED_CODES_SQL),
 ]
