@@ -38,8 +38,8 @@ def _latest_first() -> list[Column]:
     return [
         F.col("fetched_at").desc_nulls_last(),
         F.col("position").desc_nulls_last(),
-        F.col("__src").desc(),
         F.col("fetch_id").desc_nulls_last(),
+        F.col("__src").desc(),
     ]
 
 
@@ -66,14 +66,23 @@ def latest_valid(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _with_stored(store: DataFrame, observations: DataFrame) -> DataFrame:
+    fetch_id = F.col("fetch_id") if "fetch_id" in store.columns else F.lit(None).cast("bigint").alias("fetch_id")
+    stored = store.select(*STORE_COLUMNS, fetch_id, F.lit(_STORED).alias("__src"))
+    return stored.unionByName(observations.select(*STORE_COLUMNS, "fetch_id", F.lit(_PAYLOAD).alias("__src")))
+
+
 def _candidates(store: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    stored = store.select(
-        *STORE_COLUMNS, F.lit(None).cast("bigint").alias("fetch_id"), F.lit(_STORED).alias("__src")
-    )
-    incoming = catalog_filter(P.observations(payloads), catalog).select(
-        *STORE_COLUMNS, "fetch_id", F.lit(_PAYLOAD).alias("__src")
-    )
-    return stored.unionByName(incoming)
+    return _with_stored(store, catalog_filter(P.observations(payloads), catalog))
+
+
+def upserted(store: DataFrame, observations: DataFrame) -> DataFrame:
+    """The latest value per key of ``store`` and ``observations``, with the ``fetch_id`` it came from.
+
+    A store that keeps ``fetch_id`` settles ties between fetches alike in whatever order they arrive.
+    """
+    winners = keep_first(_with_stored(store, observations), _key_cols(), _latest_first())
+    return winners.select(*STORE_COLUMNS, "fetch_id")
 
 
 def refresh_store(store: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -82,8 +91,7 @@ def refresh_store(store: DataFrame, payloads: DataFrame, catalog: DataFrame) ->
     Per key the candidate with the greatest ``fetched_at``, then ``position``,
     then ``fetch_id`` wins; a payload beats a stored row on a full tie.
     """
-    winners = keep_first(_candidates(store, payloads, catalog), _key_cols(), _latest_first())
-    return winners.select(*STORE_COLUMNS)
+    return upserted(store, catalog_filter(P.observations(payloads), catalog)).select(*STORE_COLUMNS)
 
 
 def merge_source_wins(store: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:

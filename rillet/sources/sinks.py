@@ -114,15 +114,6 @@ def read_current(
     return reader.parquet(path)
 
 
-def ensure_table(spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: Sequence[str] = ()) -> str:
-    """Create an empty first version of ``root`` when it has none; returns the current path."""
-    path = current_version(spark, root)
-    if path is None:
-        path = write_version(spark.createDataFrame([], schema), root, partition_by, "empty")
-    return path
-
-
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path`` (created on first use)."""
     df.write.mode("append").parquet(path)

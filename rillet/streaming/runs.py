@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.plans.cleaning_checks import RUN_TIME
 from rillet.plans.series import STORE_COLUMNS
-from rillet.plans.series_run import STORE_SCHEMA, seed_store
-from rillet.sources.sinks import read_current, scratch_root
+from rillet.plans.series_run import read_store, seed_store
+from rillet.sources.sinks import scratch_root
 from rillet.sources.tables import read_table
 from rillet.streaming.orders_stream import cleaned_orders, start_orders_stream
 from rillet.streaming.series_stream import (
@@ -37,7 +37,7 @@ def series_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         file_glob="payloads.parquet",
     )
     query.awaitTermination()
-    return read_current(spark, store_root, STORE_SCHEMA).select(*STORE_COLUMNS)
+    return read_store(spark, store_root).select(*STORE_COLUMNS)
 
 
 def observation_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rillet.plans import cleaning_checks as C
 from rillet.plans import series as S
 from rillet.plans.cleaning_run import run_cleaning
-from rillet.plans.series_run import STORE_SCHEMA, run_refresh, seed_store
+from rillet.plans.series_run import FOLDERS_SCHEMA, read_store, run_refresh, seed_store
 from rillet.sources.sinks import committed_versions, read_current, write_version
-from rillet.sources.tables import read_table
+from rillet.sources.tables import SCHEMAS, read_table
 from rillet.streaming.orders_stream import cleaned_orders, start_orders_stream
 from rillet.streaming.series_stream import start_landing_stream, start_refresh_stream
 
@@ -54,16 +54,47 @@ def test_refresh_rerun_changes_nothing(spark, sf001, scratch):
     seed_store(spark, store_root, read_table(spark, sf001, "series_values"))
     payloads = read_table(spark, sf001, "payloads")
     catalog = read_table(spark, sf001, "series_catalog")
-    first = run_refresh(spark, payloads, catalog, store_root, os.path.join(scratch, "status"))
-    second = run_refresh(spark, payloads, catalog, store_root, os.path.join(scratch, "status"))
-    cols = ["series_id", "obs_date", "value", "fetched_at", "position"]
-    a = spark.read.schema(STORE_SCHEMA).parquet(first).select(*cols)
-    b = spark.read.schema(STORE_SCHEMA).parquet(second).select(*cols)
-    assert _rows(a) == _rows(b) == _rows(S.series_refresh_result(spark, sf001))
+    found = []
+    for _ in range(2):
+        run_refresh(spark, payloads, catalog, store_root, os.path.join(scratch, "status"))
+        found.append(_rows(read_store(spark, store_root).select(*S.STORE_COLUMNS)))
+    assert found[0] == found[1] == _rows(S.series_refresh_result(spark, sf001))
     status = spark.read.parquet(os.path.join(scratch, "status"))
     assert status.count() == 2 * catalog.count()
 
 
+def _payload(fetch_id, series_id, date, value):
+    body = f'{{"observations": [{{"date": "{date}", "value": "{value}"}}]}}'
+    return (fetch_id, series_id, dt.datetime(2026, 1, 1), 200, body)
+
+
+@pytest.mark.parametrize("order", [(7, 9), (9, 7)])
+def test_tied_fetches_settle_alike_in_any_order(spark, scratch, order):
+    """Made-up payloads; the store does not exist before the first one."""
+    root = os.path.join(scratch, "store")
+    catalog = spark.createDataFrame([("A",), ("B",)], "series_id string")
+    for fetch_id in order:
+        batch = spark.createDataFrame([_payload(fetch_id, "A", "2025-12-01", fetch_id)], SCHEMAS["payloads"])
+        run_refresh(spark, batch, catalog, root)
+    assert [(r.series_id, r.value, r.fetch_id) for r in read_store(spark, root).collect()] == [("A", 9.0, 9)]
+
+
+def test_refresh_rewrites_only_series_with_new_values(spark, scratch):
+    """Made-up payloads: the second run has values for B alone."""
+    root = os.path.join(scratch, "store")
+    catalog = spark.createDataFrame([("A",), ("B",)], "series_id string")
+
+    def refresh(*rows):
+        run_refresh(spark, spark.createDataFrame(rows, SCHEMAS["payloads"]), catalog, root)
+        return {r.series_id: r.version for r in read_current(spark, root, FOLDERS_SCHEMA).collect()}
+
+    first = refresh(_payload(1, "A", "2025-12-01", 1), _payload(2, "B", "2025-12-01", 2))
+    second = refresh(_payload(3, "B", "2025-12-02", 3), _payload(4, "A", "2025-12-02", "n/a"))
+    third = refresh(_payload(5, "C", "2025-12-02", 3))
+    assert first["A"] == second["A"] and first["B"] != second["B"] and second == third
+    assert sorted((r.series_id, r.value) for r in read_store(spark, root).collect()) == [("A", 1.0), ("B", 2.0), ("B", 3.0)]
+
+
 def test_refresh_stream_in_batches_equals_batch(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     _land_in_parts(spark, sf001, "payloads", landing, 3)
@@ -74,7 +105,7 @@ def test_refresh_stream_in_batches_equals_batch(spark, sf001, scratch):
         checkpoint=os.path.join(scratch, "ckpt"), max_files_per_trigger=1,
     )
     query.awaitTermination()
-    got = read_current(spark, store_root, STORE_SCHEMA).select(*S.STORE_COLUMNS)
+    got = read_store(spark, store_root).select(*S.STORE_COLUMNS)
     assert _rows(got) == _rows(S.series_refresh_result(spark, sf001))
     versions = len(committed_versions(spark, store_root))
     again = start_refresh_stream(
