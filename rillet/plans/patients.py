@@ -1,7 +1,7 @@
 """Patient-register cohorts: deaths, hospitalizations and flag checks.
 
-All of these are single scans with a filter and a projection; only the
-monthly dashboard series aggregates, and its groups are calendar months.
+The cohorts are single scans with a filter and a projection; only the dashboard
+series aggregate, and their groups are calendar months and regions.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.dates import calendar_attributes
 from rillet.functions.text import ci_key
 from rillet.plans.calendar import month_calendar
 from rillet.sources.tables import SCHEMAS, read_table
@@ -42,6 +43,23 @@ def hospitalizations(patients: DataFrame) -> DataFrame:
     return patients.filter(F.col("Hospital_Admission_Date").isNotNull()).select(*PATIENT_COLUMNS)
 
 
+def case_outcomes(patients: DataFrame) -> DataFrame:
+    """Cases, hospitalizations and deaths per region and month of infection.
+
+    A patient is one case, however often the row is repeated. Patients without a date of
+    infection count under a NULL month of their region.
+    """
+    cases = patients.select(
+        "Patient_ID", "Region", "Date_of_Infection", "Hospital_Admission_Date", "Recovered"
+    ).dropDuplicates(["Patient_ID"])
+    month = calendar_attributes(F.col("Date_of_Infection"))
+    return cases.groupBy("Region", *[month[c].alias(c) for c in ("YearNumber", "MonthNumber")]).agg(
+        F.count("*").alias("cases"),
+        F.count("Hospital_Admission_Date").alias("hospitalizations"),
+        F.count_if(not_recovered(F.col("Recovered"))).alias("deaths"),
+    )
+
+
 def hospitalization_conflicts(patients: DataFrame) -> DataFrame:
     """Distinct rows whose Hospitalized flag disagrees with the presence of an admission date."""
     flagged_yes = F.coalesce(F.lower(F.trim(F.col("Hospitalized"))) == F.lit("yes"), F.lit(False))
@@ -108,6 +126,11 @@ def events_by_month(
 # --- runners over a folder of tables -------------------------------------------------
 
 
+def regional_case_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per region and month, and how many led to hospital or death."""
+    return case_outcomes(read_table(spark, tables_dir, "patients"))
+
+
 def patient_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported deaths with their death date."""
     return deaths(read_table(spark, tables_dir, "patients"))

@@ -72,7 +72,7 @@ def _with_stored(store: DataFrame, observations: DataFrame) -> DataFrame:
     return stored.unionByName(observations.select(*STORE_COLUMNS, "fetch_id", F.lit(_PAYLOAD).alias("__src")))
 
 
-def _candidates(store: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+def candidates(store: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     return _with_stored(store, catalog_filter(P.observations(payloads), catalog))
 
 
@@ -102,7 +102,7 @@ def merge_source_wins(store: DataFrame, payloads: DataFrame, catalog: DataFrame)
         F.col("position").desc_nulls_last(),
         F.col("fetch_id").desc_nulls_last(),
     ]
-    winners = keep_first(_candidates(store, payloads, catalog), _key_cols(), order)
+    winners = keep_first(candidates(store, payloads, catalog), _key_cols(), order)
     return winners.select(*STORE_COLUMNS)
 
 
