@@ -1,63 +1,36 @@
 """Running the series refresh as a batch job over a stored table.
 
-The store keeps each series in a folder of its own. A run rewrites only the series
-that its payloads have values for, beside their old folders, and then commits a
-small table that names each series' current folder:
-
-* ``<store>/rows/v=<run>/series_id=<series>/`` holds rows,
-* ``<store>/v=<run>/`` holds ``series_id, version``, one row per series.
-
-A run that fails before that last commit changes nothing for readers. Data problems
-(bad bodies, invalid values, unknown series) are filtered rows and status entries,
-never exceptions, so one bad series cannot block the others. As the store keeps each
-value's ordering columns, running again on the same input gives the same rows.
+The store keeps each series in folders of its own, and a run rewrites only the series
+that its payloads have values for. Data problems (bad bodies, invalid values, unknown
+series) are filtered rows and status entries, never exceptions, so one bad series
+cannot block the others. As the store keeps each value's ordering columns, running
+again on the same input gives the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.plans.series import STORE_COLUMNS, catalog_filter, latest_valid, status_by_series, upserted
-from rillet.sources.sinks import VERSION_PREFIX, append_rows, current_version, read_current, scratch_root, write_version
+from rillet.sources.parted_table import PartedTable
+from rillet.sources.sinks import append_rows, current_version, scratch_root
 from rillet.sources.tables import SCHEMAS, read_table
 
 STORE_SCHEMA = T.StructType([*SCHEMAS["series_values"].fields, T.StructField("fetch_id", T.LongType())])
-FOLDERS_SCHEMA = T.StructType([T.StructField("series_id", T.StringType()), T.StructField("version", T.StringType())])
-
-
-def _rows_of(spark: SparkSession, store_root: str, folders: DataFrame) -> DataFrame:
-    """The rows of the series in ``folders``; other series' folders are not read."""
-    versions = [r.version for r in folders.select("version").distinct().collect()]
-    if not versions:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    rows = (
-        spark.read.schema(T.StructType([*STORE_SCHEMA.fields, T.StructField("v", T.StringType())]))
-        .option("basePath", f"{store_root}/rows")
-        .parquet(*[f"{store_root}/rows/{VERSION_PREFIX}{v}" for v in versions])
-    )
-    return rows.join(folders.withColumnRenamed("version", "v"), ["series_id", "v"], "left_semi").select(*STORE_SCHEMA.names)
 
 
-def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """All current rows of the store; a store that does not exist yet is empty."""
-    return _rows_of(spark, store_root, read_current(spark, store_root, FOLDERS_SCHEMA))
+def series_store(spark: SparkSession, store_root: str) -> PartedTable:
+    """The store at ``store_root``, one part per series."""
+    return PartedTable(spark, store_root, STORE_SCHEMA, "series_id", "obs_date")
 
 
-def _commit(spark: SparkSession, store_root: str, rows: DataFrame, untouched: DataFrame, label: str) -> str:
-    """Write whole series beside the ``untouched`` ones; returns the path of the new list of folders.
-
-    Rows are range-partitioned on ``(series_id, obs_date)``, so a series with far
-    more dates than the rest is split over tasks instead of landing in one.
-    """
-    path = write_version(rows.repartitionByRange("series_id", "obs_date"), f"{store_root}/rows", ["series_id"], label)
-    version = path.rsplit(VERSION_PREFIX, 1)[1]
-    written = spark.read.schema(STORE_SCHEMA).parquet(path).select("series_id").distinct()
-    return write_version(untouched.unionByName(written.withColumn("version", F.lit(version))).coalesce(1), store_root, label=label)
+def read_store(spark: SparkSession, store_root: str) -> DataFrame:
+    """All current rows of the store; a store that does not exist yet is empty."""
+    return series_store(spark, store_root).rows()
 
 
 def run_refresh(
@@ -73,15 +46,8 @@ def run_refresh(
 
     Returns the path of the committed list of folders; ``read_store`` reads the rows.
     """
-    folders = read_current(spark, store_root, FOLDERS_SCHEMA)
-    incoming = catalog_filter(latest_valid(payloads), catalog).persist(StorageLevel.DISK_ONLY)
-    try:
-        touched = incoming.select("series_id").distinct()
-        stored = _rows_of(spark, store_root, folders.join(touched, "series_id", "left_semi"))
-        untouched = folders.join(touched, "series_id", "left_anti")
-        path = _commit(spark, store_root, upserted(stored, incoming), untouched, label)
-    finally:
-        incoming.unpersist()
+    incoming = catalog_filter(latest_valid(payloads), catalog)
+    path = series_store(spark, store_root).upsert(incoming, upserted, label)
     if status_log is not None:
         status = status_by_series(payloads, catalog).withColumn(
             "run_at", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")
@@ -96,7 +62,7 @@ def seed_store(spark: SparkSession, store_root: str, rows: DataFrame) -> str:
     if path is not None:
         return path
     rows = rows.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    return _commit(spark, store_root, rows, spark.createDataFrame([], FOLDERS_SCHEMA), "seed")
+    return series_store(spark, store_root).upsert(rows, lambda _, seed: seed, "seed")
 
 
 def series_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ Each micro-batch is gated, scrubbed and defaulted row by row, then merged
 with the current survivors and deduplicated again. The survivors alone are
 enough state: a removed order can never win later, because its key's
 survivor already has a lower ``order_id``. A later-arriving lower id simply
-displaces the kept one. Each batch commits a new version of the survivors
-table, and a replayed batch merges to the same result, so the final table
-equals cleaning the whole order table at once, whatever the batch split.
+displaces the kept one. Duplicates share their order date, so survivors are
+stored by month and a batch reads and rewrites only the months it has orders
+of. Parts by day would leave a small shop with thousands of tiny files.
+A replayed batch merges to the same result, so the final table equals
+cleaning the whole order table at once, whatever the batch split.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,16 +28,20 @@ from rillet.plans.cleaning import (
     dedupe_stage,
     prepare,
 )
-from rillet.sources.sinks import read_current, write_version
+from rillet.sources.parted_table import PartedTable
+from rillet.sources.tables import SCHEMAS
 from rillet.streaming.sources import table_stream
 
+MONTH = "order_month"
+#: The cleaned order columns, the unkeyed marker and the first day of the order's month.
+SURVIVORS_SCHEMA = T.StructType(
+    [*SCHEMAS["shop_orders"].fields, T.StructField(UNKEYED, T.LongType()), T.StructField(MONTH, T.DateType())]
+)
 
-def survivors_schema(spark: SparkSession) -> T.StructType:
-    """Schema of the survivors table: the cleaned order columns plus the unkeyed marker."""
-    from rillet.sources.tables import SCHEMAS
 
-    fields = [f for f in SCHEMAS["shop_orders"].fields]
-    return T.StructType(fields + [T.StructField(UNKEYED, T.LongType(), True)])
+def survivors(spark: SparkSession, target_root: str) -> PartedTable:
+    """The survivors table at ``target_root``, one part per month."""
+    return PartedTable(spark, target_root, SURVIVORS_SCHEMA, MONTH, "order_id")
 
 
 def merge_batch(
@@ -46,12 +53,12 @@ def merge_batch(
     label: str = "",
 ) -> str:
     """Merge one batch of raw orders into the survivors table; returns the new version."""
-    prepared = prepare(batch, ORDERS, now, options).select(*ORDERS.columns, UNKEYED)
-    current = read_current(spark, target_root, survivors_schema(spark)).select(
-        *ORDERS.columns, UNKEYED
+    prepared = prepare(batch, ORDERS, now, options).withColumn(MONTH, F.trunc("order_date", "month"))
+    return survivors(spark, target_root).upsert(
+        prepared.select(*SURVIVORS_SCHEMA.names),
+        lambda kept, new: dedupe_stage(kept.unionByName(new), ORDERS, options),
+        label,
     )
-    merged = dedupe_stage(current.unionByName(prepared), ORDERS, options)
-    return write_version(merged.select(*ORDERS.columns, UNKEYED), target_root, label=label)
 
 
 def start_orders_stream(
@@ -80,4 +87,4 @@ def start_orders_stream(
 
 def cleaned_orders(spark: SparkSession, target_root: str) -> DataFrame:
     """The current survivors, as cleaned order rows."""
-    return read_current(spark, target_root, survivors_schema(spark)).select(*ORDERS.columns)
+    return survivors(spark, target_root).rows().select(*ORDERS.columns)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from rillet.plans import cleaning_checks as C
 from rillet.plans import series as S
 from rillet.plans.cleaning_run import run_cleaning
-from rillet.plans.series_run import FOLDERS_SCHEMA, read_store, run_refresh, seed_store
+from rillet.plans.series_run import read_store, run_refresh, seed_store, series_store
 from rillet.sources.sinks import committed_versions, read_current, write_version
 from rillet.sources.tables import SCHEMAS, read_table
-from rillet.streaming.orders_stream import cleaned_orders, start_orders_stream
+from rillet.streaming.orders_stream import cleaned_orders, merge_batch, start_orders_stream, survivors
 from rillet.streaming.series_stream import start_landing_stream, start_refresh_stream
 
 NOW = dt.datetime(2027, 1, 1)
@@ -86,7 +86,7 @@ def test_refresh_rewrites_only_series_with_new_values(spark, scratch):
 
     def refresh(*rows):
         run_refresh(spark, spark.createDataFrame(rows, SCHEMAS["payloads"]), catalog, root)
-        return {r.series_id: r.version for r in read_current(spark, root, FOLDERS_SCHEMA).collect()}
+        return {r.series_id: r.version for r in series_store(spark, root).folders().collect()}
 
     first = refresh(_payload(1, "A", "2025-12-01", 1), _payload(2, "B", "2025-12-01", 2))
     second = refresh(_payload(3, "B", "2025-12-02", 3), _payload(4, "A", "2025-12-02", "n/a"))
@@ -141,6 +141,24 @@ def test_orders_stream_equals_batch_cleaning(spark, sf001, scratch):
     assert _rows(cleaned_orders(spark, target)) == _rows(C.clean_orders(spark, sf001))
 
 
+def test_orders_batch_rewrites_only_its_months(spark, scratch):
+    """Made-up orders; the second batch has a lower id for one order of the first month."""
+    root = os.path.join(scratch, "orders")
+
+    def merge(*rows):
+        rows = [(i, 1, month and dt.datetime(2026, month, 31, 23, 59), "paid", 5.0, "USD", *["x"] * 4) for i, month in rows]
+        merge_batch(spark, spark.createDataFrame(rows, SCHEMAS["shop_orders"]), root, NOW)
+        return {r.order_month.isoformat(): r.version for r in survivors(spark, root).folders().collect()}
+
+    first = merge((7, 1), (8, 3), (9, None))
+    second = merge((3, 1), (4, 5))
+    assert set(first) == {"2026-01-01", "2026-03-01", "2027-01-01"}
+    assert {month for month in first if first[month] == second[month]} == {"2026-03-01", "2027-01-01"}
+    assert sorted(r.order_id for r in cleaned_orders(spark, root).collect()) == [3, 4, 8, 9]
+    march = survivors(spark, root).folders().where("order_month = '2026-03-01'")
+    assert [r.order_id for r in survivors(spark, root).rows(march).collect()] == [8]
+
+
 def test_failed_run_logs_and_rethrows(spark, sf001, scratch):
     inputs = {name: read_table(spark, sf001, table) for name, table in C.SHOP_TABLES.items()}
     # A customer table missing a column the cleaner needs makes the run fail.
