@@ -111,8 +111,7 @@ def events_by_month(
     )
     months = month_calendar(spark, start, end)
     return (
-        F.broadcast(months)
-        .join(counts, "month_start", "left")
+        months.join(counts, "month_start", "left")
         .select(
             "YearNumber",
             "MonthNumber",

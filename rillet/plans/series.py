@@ -269,16 +269,16 @@ def late(payloads: DataFrame, store: DataFrame) -> DataFrame:
 def repeated_dates(payloads: DataFrame) -> DataFrame:
     """Date texts occurring in more than one element of one payload, and the winning value.
 
-    Grouping on ``(fetch_id, date_text)`` with positions counted distinctly
-    makes landed copies harmless without a separate deduplication shuffle.
+    Positions and values are gathered as sets, so landed copies are harmless and one
+    shuffle is enough; a set holds elements of a single payload body at most.
     """
     elems = P.elements(payloads).filter(F.col("date_text").isNotNull())
     grouped = elems.groupBy("fetch_id", "date_text").agg(
         F.first("series_id").alias("series_id"),
-        F.count_distinct("position").alias("occurrences"),
+        F.size(F.collect_set("position")).cast("bigint").alias("occurrences"),
         F.max_by("value_text", "position").alias("last_value_text"),
         (
-            F.count_distinct("value_text")
+            F.size(F.collect_set("value_text"))
             + F.max(F.col("value_text").isNull().cast("int"))
         ).cast("bigint").alias("distinct_values"),
     )
