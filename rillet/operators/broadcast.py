@@ -1,31 +1,36 @@
 """Broadcast only behind a size check.
 
 Dimension tables are expected to be small, but none of them is trusted to
-stay so: the check counts the rows, each partition its own (for a Parquet
-table from footers), and broadcasts only when the table fits. Otherwise the join
-stays a shuffle join, which AQE may still turn into a broadcast at run time.
+stay so: the check adds up the bytes of all values, each partition its own,
+and broadcasts only when the table fits. Otherwise the join stays a shuffle
+join, which AQE may still turn into a broadcast at run time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is broadcast. A few million short rows stay well
-# under the default 8 GB broadcast limit and far below executor memory.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension that is broadcast, far below executor memory.
+DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
+# What a field takes in a row in memory beside its text.
+FIELD_BYTES = 16
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes``."""
+    fields = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + FIELD_BYTES for c in df.columns]
+    return (df.agg(F.sum(reduce(add, fields))).first()[0] or 0) <= max_bytes
 
 
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
 ) -> tuple[DataFrame, bool]:
     """Return ``(df with a broadcast hint, True)`` when it is small enough, else ``(df, False)``."""
-    if fits_broadcast(df, max_rows):
+    if fits_broadcast(df, max_bytes):
         return F.broadcast(df), True
     return df, False
 

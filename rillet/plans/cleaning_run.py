@@ -70,6 +70,8 @@ def run_cleaning(
     Returns this run's report rows, also appended to ``run_log`` with the run
     id and time. ``rows_out`` is counted on the committed output, which for
     Parquet is a footer read.
+    The stages are counted in a scan of their own: counts observed during the write
+    would take rows twice where Spark repeats the tasks of a lost executor.
     """
     run_id = new_version_id("clean")
     table = None
