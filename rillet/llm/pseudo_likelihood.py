@@ -4,6 +4,10 @@ A small network predicts each word from the words on both sides of it. The sum o
 log-probabilities scores a text: fluent text of the corpus scores high for its length,
 shuffled words and junk score low.
 
+The most frequent words have a number each. Any other word is predicted by its ending,
+which has a number too, and then spelled from there to its first letter by how often
+letters stand before others in such words. So each word has a probability of its own.
+
 The vocabulary comes from the counts of all words. Every partition trains a copy of the
 network on its texts, and the copies are averaged by the words that they have seen, in
 groups of bounded size, so each document of the corpus shapes the model.
@@ -20,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.text_blocks import LETTERS, Block, text_blocks, word_hashes
+from rillet.llm.text_blocks import FOLDED_TERMS, LETTERS, Block, runs, stretch_hash, text_blocks, word_hashes
 from rillet.sources.shared_tables import SharedTables
 
 #: A word is predicted in two steps: one of CLASSES classes, then one of as many words in it.
 CLASSES = 64
 VOCABULARY = CLASSES * CLASSES
-#: Words outside the vocabulary, and the places before and after a text.
+#: Words that are neither frequent nor have a frequent ending, and the places before and after a text.
 RARE, OUTSIDE = 0, 1
+#: Endings (last two bytes) of other words that have a number; the rest of the vocabulary is whole words.
+ENDINGS = 510
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 16
 STEP_WORDS = 4096
@@ -38,26 +44,70 @@ FAN_IN = 64
 ROUNDS = (12, 100)
 
 
+#: Bytes of words as letters from 1, A-Z read as a-z; 0 is the edge of a word.
+_FOLDED = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)])
+_LETTER = np.where(LETTERS, np.searchsorted(np.unique(_FOLDED[LETTERS]), _FOLDED) + 1, 0)
+ALPHABET = int(_LETTER.max()) + 1
+#: How many sightings the plain frequency of a letter weighs against those before two given letters.
+SMOOTHING = 5.0
+
+
+def _letter_triples(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter and the front edge of the words ``starts:ends`` with the two letters behind it, and where words begin.
+
+    A word of n letters has n + 1 triples, its front edge first, and one more that belongs to no word.
+    """
+    lengths = ends - starts
+    begins = np.concatenate([[0], np.cumsum(lengths + 2)])
+    inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    line = np.zeros(begins[-1] + 2, np.int64)
+    line[inside + np.repeat(begins[:-1] + 1, lengths)] = _LETTER[data[inside + np.repeat(starts, lengths)]]
+    return (line[:-2] * ALPHABET + line[1:-1]) * ALPHABET + line[2:], begins
+
+
+def _letter_logs(counts: np.ndarray) -> np.ndarray:
+    """Log-probabilities of a letter before two others, from the counts of all triples."""
+    counts = counts.reshape(ALPHABET, -1)
+    plain = counts.sum(axis=1, keepdims=True) + 1
+    return np.log((counts + SMOOTHING * plain / plain.sum()) / (counts.sum(axis=0) + SMOOTHING)).astype(np.float32).ravel()
+
+
 @dataclass
 class Vocabulary:
-    """Sorted hashes of the frequent words, their numbers, and how many other words there are."""
+    """Sorted hashes of the frequent words and their numbers from ``first_word``; numbers of endings, and how words are spelled."""
 
     hashes: np.ndarray
     numbers: np.ndarray
-    rare_words: int
+    first_word: int
+    endings: np.ndarray = field(default_factory=lambda: np.full(ALPHABET**2, RARE))
+    letter_logs: np.ndarray = field(default_factory=lambda: _letter_logs(np.zeros(ALPHABET**3)))
 
     def read(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of a block's words with places outside around each text, where its words stand, and their texts."""
-        words, offsets = word_hashes(block, LETTERS)
-        at = np.minimum(np.searchsorted(self.hashes, words), max(0, len(self.hashes) - 1))
-        known = self.hashes[at] == words if len(self.hashes) else np.zeros(len(words), bool)
+        starts, ends = runs(LETTERS[block.data], block.offsets)
+        words, offsets = stretch_hash(block.running_hash(FOLDED_TERMS), starts, ends), np.searchsorted(starts, block.offsets)
+        before_last = np.where(ends - starts > 1, _LETTER[block.data[ends - 2]], 0) if len(words) else words
+        numbers = self.endings[before_last * ALPHABET + _LETTER[block.data[ends - 1]]] if len(words) else np.zeros(0, np.int64)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+            numbers = np.where(self.hashes[at] == words, self.numbers[at], numbers)
         margin = max(SIDES)
         text = np.repeat(np.arange(len(block)), np.diff(offsets))
         places = np.arange(len(words)) + margin * (1 + text)
         line = np.full(len(words) + margin * (len(block) + 1), OUTSIDE)
-        line[places] = np.where(known, self.numbers[at], RARE) if len(self.hashes) else RARE
+        line[places] = numbers
         return line, places, text
 
+    def spelling(self, block: Block, numbers: np.ndarray) -> np.ndarray:
+        """Log-probability of each word given its number: 0 for frequent words, else that of the letters before the ending."""
+        logs = np.zeros(len(numbers))
+        other = np.flatnonzero(numbers < self.first_word)
+        starts, ends = (x[other] for x in runs(LETTERS[block.data], block.offsets))
+        triples, begins = _letter_triples(block.data, starts, ends)
+        sums = np.concatenate([[0], np.cumsum(self.letter_logs[triples], dtype=np.float64)])
+        logs[other] = sums[begins[:-1] + ends - starts + np.where(numbers[other] == RARE, 1, -1)] - sums[begins[:-1]]
+        return logs
+
 
 def _start() -> dict[str, np.ndarray]:
     rng = np.random.default_rng(11)
@@ -134,21 +184,43 @@ class WindowNetwork:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [word_hashes(block, LETTERS)[0] for block in text_blocks(batch.column("text"))]
-        found, counts = np.unique(np.concatenate(words), return_counts=True) if words else (np.zeros(0, np.uint64),) * 2
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["word", "n"])
+        for block in text_blocks(batch.column("text")):
+            starts, ends = runs(LETTERS[block.data], block.offsets)
+            _, first, counts = np.unique(stretch_hash(block.running_hash(FOLDED_TERMS), starts, ends), return_index=True, return_counts=True)
+            data = block.data.tobytes().lower()
+            words = [data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
+
+
+def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in text_blocks(batch.column("word")):
+            triples, begins = _letter_triples(block.data, block.offsets[:-1], block.offsets[1:])
+            weights = np.repeat(batch.column("n").to_numpy()[block.first : block.first + len(block)], np.diff(begins))
+            weights[begins[1:] - 1] = 0
+            found, which = np.unique(triples[: len(weights)], return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(which, weights, len(found)).astype(np.int64))], ["letters", "n"])
 
 
 def learn_vocabulary(documents: DataFrame) -> Vocabulary:
-    """The most frequent words of all texts."""
+    """The most frequent words of all texts, and the endings and letters of all others."""
     tables = SharedTables(documents.sparkSession, "vocabulary")
-    counts = tables.write(documents.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "counts")
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()]
-    different = counts.count()
+    counts = tables.write(documents.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "counts")
+    first_word = 2 + ENDINGS
+    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - first_word).collect()
+    others = counts.where((F.col("n") < top[-1].n) | (F.col("n") == top[-1].n) & (F.col("word") > F.lit(bytes(top[-1].word)))) if top else counts
+    letters = others.mapInArrow(_count_letters, "letters long, n long").groupBy("letters").agg(F.sum("n").alias("n")).toArrow()
     tables.drop("counts")
-    hashes = np.array(top, np.int64).view(np.uint64)
+    triples = np.zeros(ALPHABET**3)
+    triples[letters["letters"].to_numpy()] = letters["n"].to_numpy()
+    last_two = triples.reshape(-1, ALPHABET)[:, 0] * (np.arange(ALPHABET**2) % ALPHABET > 0)
+    common = np.argsort(-last_two, kind="stable")[:ENDINGS]
+    common = common[last_two[common] > 0]
+    endings = np.full(ALPHABET**2, RARE)
+    endings[common] = np.arange(len(common)) + 2
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(word_hashes(b, LETTERS)[0] for b in text_blocks(pa.array([bytes(r.word) for r in top], pa.binary())))])
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order + 2, max(1, different - len(top)))
+    return Vocabulary(hashes[order], order + first_word, first_word, endings, _letter_logs(triples))
 
 
 def _trained(vocabulary: Vocabulary, start: np.ndarray):
@@ -196,7 +268,7 @@ def log_likelihood(text: Column | str, vocabulary: Vocabulary, network: WindowNe
         counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
         for block in text_blocks(column):
             line, places, text = vocabulary.read(block)
-            logs = network.log_probabilities(line, places) - np.log(vocabulary.rare_words) * (line[places] == RARE)
+            logs = network.log_probabilities(line, places) + vocabulary.spelling(block, line[places])
             counts.append(np.bincount(text, minlength=len(block)))
             sums.append(np.bincount(text, logs, len(block)))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(counts), pa.int64()), pa.array(np.concatenate(sums), pa.float64())], ["n_words", "log_likelihood"])

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from rillet.llm.pseudo_likelihood import CLASSES, OUTSIDE, Vocabulary, WindowNetwork, learn_vocabulary, log_likelihood, train_network
+from rillet.llm.pseudo_likelihood import ALPHABET, CLASSES, OUTSIDE, Vocabulary, WindowNetwork, _letter_logs, learn_vocabulary, log_likelihood, train_network
 from rillet.llm.text_blocks import text_blocks
 
 
@@ -44,6 +44,30 @@ def test_probabilities_add_up_to_one():
     assert abs(total - 1) < 1e-3
 
 
+def test_infrequent_words_beat_junk(spark):
+    """Made-up words that are each too rare for a number of their own, against the same letters shuffled."""
+    rng = random.Random(5)
+
+    def word():
+        return "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4))
+
+    docs = spark.createDataFrame([(i, " ".join(word() for _ in range(20))) for i in range(2000)], "doc_id long, text string")
+    vocabulary = learn_vocabulary(docs)
+    network = train_network(docs, vocabulary)
+    texts = [[word() for _ in range(20)] for _ in range(50)]
+    rows = [(" ".join(t), " ".join("".join(rng.sample(w, len(w))) for w in t)) for t in texts]
+    got = spark.createDataFrame(rows, "text string, junk string").select(*[log_likelihood(c, vocabulary, network).log_likelihood.alias(c) for c in ("text", "junk")]).collect()
+    assert all(r.text > r.junk + 20 for r in got)
+
+
+def test_spellings_add_up_to_one():
+    """The letters that can stand before two others share one."""
+    triples = np.zeros(ALPHABET**3)
+    triples[[5, 70_000, 900_000]] = 3, 8, 1
+    total = np.exp(Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1, letter_logs=_letter_logs(triples)).letter_logs.reshape(ALPHABET, -1)).sum(axis=0)
+    assert np.allclose(total, 1, atol=1e-4)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "..."), (None, "a"), (3, "b " * 500_000)], "doc_id long, text string").selectExpr("*", "1 as n", "2 as word")
     vocabulary = learn_vocabulary(docs)
