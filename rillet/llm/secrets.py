@@ -33,8 +33,13 @@ NAME_WEIGHTS = {
 SCORE_LIMIT = 1.1
 SHORTEST_LITERAL = 8
 
+#: A declared type up to its ``=``: after a colon, or as in Go after a space. A lone ``=`` at the end of a value is padding.
+_TYPE = (
+    r"""(?::[ \t]*[&*]?(?:'\w+[ \t]+)?[A-Za-z_][\w.:]*(?:[\[<][^=\n"]{0,80}[\]>])?\??(?:[ \t]*\|[ \t]*[A-Za-z_][\w.]*)*"""
+    r"""|(?<=[ \t])(?:\*?string|\[\](?:byte|rune|string)))(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))"""
+)
 _BINDING = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?[ \t]*(?:""" + _TYPE + r"""|:=|=>|=(?!=)|:(?![:/]))[ \t]*"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<reference>\$\{?)?(?P<bare>[A-Za-z0-9_+/.=-]+))"""
 )
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")

@@ -32,6 +32,24 @@ def test_constants_reach_sensitive_names():
     assert secret_spans(loop) == []
 
 
+@pytest.mark.parametrize(
+    "declaration",
+    [
+        'api_key: str = "Zx81mQpL07vTr"',
+        'api_key: Optional[str] = "Zx81mQpL07vTr"',
+        'api_key: str | None="Zx81mQpL07vTr"',
+        'const apiKey: string = "Zx81mQpL07vTr";',
+        'var apiKey string = "Zx81mQpL07vTr"',
+        'let api_key: &str = "Zx81mQpL07vTr";',
+        "const API_KEY: &'static str = \"Zx81mQpL07vTr\";",
+        'const String apiKey = "Zx81mQpL07vTr";',
+        "secret_salt: Zx81mQpL07vTr= next",
+    ],
+)
+def test_declarations_with_a_type(declaration):
+    assert [declaration[a:b].rstrip("=") for a, b, k in secret_spans(declaration) if k == "literal"] == ["Zx81mQpL07vTr"]
+
+
 def test_configuration_syntax():
     text = '{"dbPassphrase": "tR4-nn81!x"}\nexport AUTH_KEY=$HOME_KEY1\nwelcome: "password"\n'
     assert [text[a:b] for a, b, _ in secret_spans(text)] == ["tR4-nn81!x"]
