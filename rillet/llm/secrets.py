@@ -77,10 +77,12 @@ def literal_spans(text: str) -> list[tuple[int, int, str]]:
         return []
     literals: list[tuple[int, int, str, str]] = []
     reached: dict[str, set[str]] = {}
-    for m in _BINDING.finditer(text):
+    bindings = list(_BINDING.finditer(text))
+    bound = {m["name"] for m in bindings}
+    for m in bindings:
         kind = m.lastgroup
         value = m[kind]
-        named = re.fullmatch(r"[A-Za-z_][\w.]*", value) and (m["reference"] or not re.search("[0-9]", value))
+        named = re.fullmatch(r"[A-Za-z_][\w.]*", value) and (m["reference"] or value in bound or not re.search("[0-9]", value))
         if kind == "bare" and named:
             reached.setdefault(value, set()).add(m["name"])
         elif len(value) >= SHORTEST_LITERAL and " " not in value:

@@ -28,6 +28,8 @@ def test_single_spans(text, expected):
 def test_constants_reach_sensitive_names():
     text = 'k = "Zx81mQpL07vTr"\nother = "Zx81mQpL07vTs"\nstep = k\nclient.auth_pwd = step\n'
     assert [text[a:b] for a, b, _ in secret_spans(text)] == ["Zx81mQpL07vTr"]
+    numbered = 'db1 = "Zx81mQpL07vTr"\npassword = db1\n'
+    assert [numbered[a:b] for a, b, _ in secret_spans(numbered)] == ["Zx81mQpL07vTr"]
     loop = 'a = b\nb = a\na = "Zx81mQpL07vTr"'
     assert secret_spans(loop) == []
 
