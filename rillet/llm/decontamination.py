@@ -2,12 +2,13 @@
 
 Texts are read as templates: numbers, units after a number and names inside a sentence
 become typed placeholders. Windows of template words are looked up among those of the
-benchmark. Where windows match in a row, the values in the placeholders must map one to
-one between question and document; else the match is only alike in form.
+benchmark. Where windows match in a row, each value of the question must have become one
+value in the document; windows in which it became another one do not count.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,10 +135,13 @@ class Benchmark:
         covered, changed = set(), False
         for shift, windows in shifts.items():
             slots = sorted({p for place, size in windows for p in range(place, place + size) if not item.plain()[p]})
-            pairs = {(int(item.values[p]), int(words.values[p + shift])) for p in slots}
-            if len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs):
-                covered.update(place for place, _ in windows)
-                changed |= any(a != b for a, b in pairs)
+            pairs = {p: (int(item.values[p]), int(words.values[p + shift])) for p in slots}
+            became = {a: b for (a, b), _ in sorted(Counter(pairs.values()).items(), key=lambda x: (x[0][0] == x[0][1], x[1]))}
+            for place, size in windows:
+                inside = [pairs[p] for p in range(place, place + size) if p in pairs]
+                if all(became[a] == b for a, b in inside):
+                    covered.add(place)
+                    changed |= any(a != b for a, b in inside)
         share = len(covered) / total
         return (self.ids[number], share, changed) if share >= COVERAGE else None
 

@@ -18,6 +18,8 @@ def test_questions_in_texts(spark):
         "verbatim": FILLER + QUESTION + FILLER,
         "other values": FILLER + OTHER_VALUES,
         "mixed values": FILLER + MIXED_VALUES,
+        "one mention edited": FILLER + QUESTION.replace("Alice boards", "Carol boards"),
+        "same new value": FILLER + QUESTION.replace("at 9", "at 4").replace("15", "4").replace("120", "4"),
         "short": "He said: name the colour of a clear sky, please",
         "clean": FILLER,
         "numbers": "7 8 9 10 11 12 13 14 15 16",
@@ -27,7 +29,7 @@ def test_questions_in_texts(spark):
     }
     df = spark.createDataFrame(list(texts.items()), "name string, text string").withColumn("item_id", F.lit("x"))
     got = {r.name: [(x.item_id, x.changed) for x in r.leaks] for r in df.select("name", leaked_items("text", benchmark).alias("leaks")).collect()}
-    assert got == {"verbatim": [(7, False)], "other values": [(7, True)], "short": [(8, False)], **{k: [] for k in ("mixed values", "clean", "numbers", "long", "empty", "null")}}
+    assert got == {"verbatim": [(7, False)], "other values": [(7, True)], "mixed values": [(7, True)], "one mention edited": [(7, False)], "same new value": [(7, True)], "short": [(8, False)], **{k: [] for k in ("clean", "numbers", "long", "empty", "null")}}
 
 
 def test_empty_benchmark(spark):
