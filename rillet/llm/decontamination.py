@@ -2,7 +2,7 @@
 
 Texts are read as templates: numbers, units after a number and names inside a sentence
 become typed placeholders. Windows of template words are looked up among those of the
-benchmark. Where windows match in a row, each value of the question must have become one
+benchmark; windows that are mostly placeholders must match in their original words. Where windows match in a row, each value of the question must have become one
 value in the document; windows in which it became another one do not count.
 """
 
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from rillet.llm.text_blocks import FOLDED_TERMS, Block, mix, ngrams, runs, stretch_hash, text_blocks, within
 
 WINDOW = 8
-#: Windows with fewer plain words say too little.
+#: Windows with fewer plain words say too little as templates. They count word for word, from LEAST_EXACT words on.
 LEAST_PLAIN = 4
+LEAST_EXACT = 5
 #: Share of a question's windows that a document must hold.
 COVERAGE = 0.3
 #: Benchmark items that go to the executors at once; a larger benchmark takes more passes.
@@ -49,12 +50,16 @@ class Template:
     values: np.ndarray
     offsets: np.ndarray
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all windows of ``size`` words, and whether each counts."""
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all windows of ``size`` words, whether each counts, and whether it is one of original words."""
         hashes = ngrams(self.words, tuple(range(size)))
         _, inside = within(self.offsets, size)
+        if not len(inside):
+            return hashes, inside, inside
         plain = np.concatenate([[0], np.cumsum(self.plain())])
-        return hashes, inside & (plain[size:] - plain[:-size] >= min(size, LEAST_PLAIN))[: len(inside)] if len(inside) else inside
+        exact = plain[size:] - plain[:-size] < min(size, LEAST_PLAIN)
+        hashes = np.where(exact, mix(ngrams(self.values, tuple(range(size)))), hashes)
+        return hashes, inside & (~exact | (size >= LEAST_EXACT)), exact
 
     def plain(self) -> np.ndarray:
         return (self.words != _NUMBER) & (self.words != _UNIT) & (self.words != _NAME)
@@ -105,10 +110,10 @@ class Benchmark:
             for start, end in zip(words.offsets[:-1], words.offsets[1:]):
                 item = Template(words.words[start:end], words.values[start:end], np.array([0, end - start]))
                 size = min(WINDOW, end - start)
-                hashes, counts = item.windows(size) if size >= LEAST_PLAIN else (np.zeros(0, np.uint64), np.zeros(0, bool))
+                hashes, counts, exact = item.windows(size) if size >= LEAST_PLAIN else (np.zeros(0, np.uint64), *[np.zeros(0, bool)] * 2)
                 for place in np.flatnonzero(counts).tolist():
                     found.setdefault(int(size), []).append((int(hashes[place]), len(self.items), place))
-                self.items.append((item, max(1, int(counts.sum()))))
+                self.items.append((item, set(np.flatnonzero(counts).tolist()), set(np.flatnonzero(counts & ~exact).tolist())))
         self.windows = {}
         for size, rows in found.items():
             rows.sort()
@@ -121,7 +126,7 @@ class Benchmark:
         """For each text: item number, share of its windows found, and whether values differ."""
         hits: list[dict] = [{} for _ in range(len(words.offsets) - 1)]
         for size, (known, places, seen) in self.windows.items():
-            hashes, counts = words.windows(size)
+            hashes, counts, _ = words.windows(size)
             for at in np.flatnonzero(seen[hashes >> np.uint64(42)] & counts).tolist():
                 text = int(np.searchsorted(words.offsets, at, side="right")) - 1
                 for row in range(np.searchsorted(known, hashes[at]), np.searchsorted(known, hashes[at], side="right")):
@@ -131,7 +136,7 @@ class Benchmark:
 
     def _match(self, words: Template, number: int, shifts: dict[int, list[tuple[int, int]]]) -> tuple[int, float, bool] | None:
         """The item, if enough of its windows match with consistent values. ``shifts``: by distance of text and item."""
-        item, total = self.items[number]
+        item, *kinds = self.items[number]
         covered, changed = set(), False
         for shift, windows in shifts.items():
             slots = sorted({p for place, size in windows for p in range(place, place + size) if not item.plain()[p]})
@@ -142,7 +147,7 @@ class Benchmark:
                 if all(became[a] == b for a, b in inside):
                     covered.add(place)
                     changed |= any(a != b for a, b in inside)
-        share = len(covered) / total
+        share = max(len(covered & places) / max(1, len(places)) for places in kinds)
         return (self.ids[number], share, changed) if share >= COVERAGE else None
 
 
@@ -164,7 +169,8 @@ def leaked_items(text: Column | str, benchmark: DataFrame) -> Column:
 
     An array of ``item_id``, the ``share`` of its windows found and whether its numbers,
     units or names were ``changed``. Null and empty texts hold none. Items without an id
-    or with fewer than ``LEAST_PLAIN`` plain words cannot be found. The benchmark is
+    or with fewer than ``LEAST_PLAIN`` words cannot be found, nor those with fewer than
+    ``LEAST_EXACT`` words of which some are numbers, units or names. The benchmark is
     sent to the executors, in several parts where it is large.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")

@@ -32,6 +32,14 @@ def test_questions_in_texts(spark):
     assert got == {"verbatim": [(7, False)], "other values": [(7, True)], "mixed values": [(7, True)], "one mention edited": [(7, False)], "same new value": [(7, True)], "short": [(8, False)], **{k: [] for k in ("clean", "numbers", "long", "empty", "null")}}
 
 
+def test_arithmetic_counts_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "What is 12 * 7 + 45 - 3?")], "item_id long, text string")
+    texts = [FILLER + "What is 12 * 7 + 45 - 3? " + FILLER, FILLER + "What is 12 * 8 + 45 - 3? " + FILLER, "12 7 45 3"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n long, text string")
+    got = df.select("n", leaked_items("text", benchmark).alias("leaks")).orderBy("n").collect()
+    assert [[x.item_id for x in r.leaks] for r in got] == [[1], [], []]
+
+
 def test_empty_benchmark(spark):
     df = spark.createDataFrame([(FILLER,)], "text string")
     assert df.select(leaked_items("text", spark.createDataFrame([], "item_id long, text string"))).first()[0] == []
