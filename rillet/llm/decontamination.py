@@ -22,8 +22,9 @@ WINDOW = 8
 #: Windows with fewer plain words say too little as templates. They count word for word, from LEAST_EXACT words on.
 LEAST_PLAIN = 4
 LEAST_EXACT = 5
-#: Share of a question's windows that a document must hold.
+#: Share of a question's windows that a document must hold, or how many in a row of a long one.
 COVERAGE = 0.3
+ENOUGH_IN_A_ROW = 40
 #: Benchmark items that go to the executors at once; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 20_000
 
@@ -137,18 +138,21 @@ class Benchmark:
     def _match(self, words: Template, number: int, shifts: dict[int, list[tuple[int, int]]]) -> tuple[int, float, bool] | None:
         """The item, if enough of its windows match with consistent values. ``shifts``: by distance of text and item."""
         item, *kinds = self.items[number]
-        covered, changed = set(), False
+        covered, changed, longest = set(), False, 0
         for shift, windows in shifts.items():
             slots = sorted({p for place, size in windows for p in range(place, place + size) if not item.plain()[p]})
             pairs = {p: (int(item.values[p]), int(words.values[p + shift])) for p in slots}
             became = {a: b for (a, b), _ in sorted(Counter(pairs.values()).items(), key=lambda x: (x[0][0] == x[0][1], x[1]))}
-            for place, size in windows:
+            row, last = 0, None
+            for place, size in sorted(windows):
                 inside = [pairs[p] for p in range(place, place + size) if p in pairs]
                 if all(became[a] == b for a, b in inside):
                     covered.add(place)
+                    row, last = row + 1 if last == place - 1 else 1, place
+                    longest = max(longest, row)
                     changed |= any(a != b for a, b in inside)
         share = max(len(covered & places) / max(1, len(places)) for places in kinds)
-        return (self.ids[number], share, changed) if share >= COVERAGE else None
+        return (self.ids[number], share, changed) if share >= COVERAGE or longest >= ENOUGH_IN_A_ROW else None
 
 
 _LEAKS = "array<struct<item_id:long,share:double,changed:boolean>>"

@@ -40,6 +40,14 @@ def test_arithmetic_counts_word_for_word(spark):
     assert [[x.item_id for x in r.leaks] for r in got] == [[1], [], []]
 
 
+def test_part_of_a_long_passage(spark):
+    words = ["".join(chr(97 + int(d)) for d in str(i * 7919 + 10_000)) for i in range(600)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    df = spark.createDataFrame([(0, FILLER + " ".join(words[200:350])), (1, FILLER + " ".join(words[200:230]))], "n long, text string")
+    got = df.select("n", leaked_items("text", benchmark).alias("leaks")).orderBy("n").collect()
+    assert [[x.item_id for x in r.leaks] for r in got] == [[1], []]
+
+
 def test_empty_benchmark(spark):
     df = spark.createDataFrame([(FILLER,)], "text string")
     assert df.select(leaked_items("text", spark.createDataFrame([], "item_id long, text string"))).first()[0] == []
