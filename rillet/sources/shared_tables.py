@@ -35,10 +35,12 @@ class SharedTables:
         self.spark = spark
         self.root = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
         self._paths: dict[str, str] = {}
+        self._given = 0
 
     def path(self, name: str) -> str:
         """A path in the run's folder that no earlier call has returned."""
-        self._paths[name] = f"{self.root}/{len(self._paths)}-{name}"
+        self._paths[name] = f"{self.root}/{self._given}-{name}"
+        self._given += 1
         return self._paths[name]
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
