@@ -2,14 +2,18 @@
 
 Texts are read as templates: numbers, units after a number and names inside a sentence
 become typed placeholders. Windows of template words are looked up among those of the
-benchmark; windows that are mostly placeholders must match in their original words. Where windows match in a row, each value of the question must have become one
-value in the document; windows in which it became another one do not count.
+benchmark; windows that are mostly placeholders must match in their original words. Where
+windows match in a row, each value of the question must have become one value in the
+document; windows in which it became another one do not count. A window that several
+questions share, such as one of a common instruction, weighs one over their number.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ WINDOW = 8
 #: Windows with fewer plain words say too little as templates. They count word for word, from LEAST_EXACT words on.
 LEAST_PLAIN = 4
 LEAST_EXACT = 5
-#: Share of a question's windows that a document must hold, or how many in a row of a long one.
+#: Share of a question's windows by weight that a document must hold, or how many in a row of a long one.
 COVERAGE = 0.3
 ENOUGH_IN_A_ROW = 40
 #: Benchmark items that go to the executors at once; a larger benchmark takes more passes.
@@ -115,6 +119,7 @@ class Benchmark:
                 for place in np.flatnonzero(counts).tolist():
                     found.setdefault(int(size), []).append((int(hashes[place]), len(self.items), place))
                 self.items.append((item, set(np.flatnonzero(counts).tolist()), set(np.flatnonzero(counts & ~exact).tolist())))
+        self.weights: list[dict[int, float]] = [{} for _ in self.items]
         self.windows = {}
         for size, rows in found.items():
             rows.sort()
@@ -122,6 +127,11 @@ class Benchmark:
             seen = np.zeros(1 << 22, bool)
             seen[hashes >> np.uint64(42)] = True
             self.windows[size] = (hashes, np.array([r[1:] for r in rows]), seen)
+            for _, same in groupby(rows, key=itemgetter(0)):
+                same = list(same)
+                weight = 1 / len({item for _, item, _ in same})
+                for _, item, place in same:
+                    self.weights[item][place] = weight
 
     def matches(self, words: Template) -> list[list[tuple[int, float, bool]]]:
         """For each text: item number, share of its windows found, and whether values differ."""
@@ -138,20 +148,22 @@ class Benchmark:
     def _match(self, words: Template, number: int, shifts: dict[int, list[tuple[int, int]]]) -> tuple[int, float, bool] | None:
         """The item, if enough of its windows match with consistent values. ``shifts``: by distance of text and item."""
         item, *kinds = self.items[number]
-        covered, changed, longest = set(), False, 0
+        weights = self.weights[number]
+        most = max(weights.values())
+        covered, changed, longest = set(), False, 0.0
         for shift, windows in shifts.items():
             slots = sorted({p for place, size in windows for p in range(place, place + size) if not item.plain()[p]})
             pairs = {p: (int(item.values[p]), int(words.values[p + shift])) for p in slots}
             became = {a: b for (a, b), _ in sorted(Counter(pairs.values()).items(), key=lambda x: (x[0][0] == x[0][1], x[1]))}
-            row, last = 0, None
+            row, last = 0.0, None
             for place, size in sorted(windows):
                 inside = [pairs[p] for p in range(place, place + size) if p in pairs]
                 if all(became[a] == b for a, b in inside):
                     covered.add(place)
-                    row, last = row + 1 if last == place - 1 else 1, place
+                    row, last = weights[place] / most + (row if last == place - 1 else 0), place
                     longest = max(longest, row)
                     changed |= any(a != b for a, b in inside)
-        share = max(len(covered & places) / max(1, len(places)) for places in kinds)
+        share = max(sum(weights[p] for p in covered & places) / (sum(weights[p] for p in places) or 1) for places in kinds)
         return (self.ids[number], share, changed) if share >= COVERAGE or longest >= ENOUGH_IN_A_ROW else None
 
 

@@ -33,9 +33,9 @@ NAME_WEIGHTS = {
 SCORE_LIMIT = 1.1
 SHORTEST_LITERAL = 8
 
-#: A declared type up to its ``=``: after a colon, or as in Go after a space. A lone ``=`` at the end of a value is padding.
+#: A declared type up to its ``=``: after a colon, or as in Go after a space. It is bounded, so that rows of colons take linear time. A lone ``=`` at the end of a value is padding.
 _TYPE = (
-    r"""(?::[ \t]*[&*]?(?:'\w+[ \t]+)?[A-Za-z_][\w.:]*(?:[\[<][^=\n"]{0,80}[\]>])?\??(?:[ \t]*\|[ \t]*[A-Za-z_][\w.]*)*"""
+    r"""(?::[ \t]*[&*]?(?:'\w+[ \t]+)?[A-Za-z_](?:\w|\.|::){0,80}(?:[\[<][^=\n"]{0,80}[\]>])?\??(?:[ \t]{0,8}\|[ \t]{0,8}[A-Za-z_][\w.]{0,80}){0,20}"""
     r"""|(?<=[ \t])(?:\*?string|\[\](?:byte|rune|string)))(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))"""
 )
 _BINDING = re.compile(
@@ -142,14 +142,13 @@ def _joined(spans: list[tuple[int, int, str]]) -> str:
 
 
 def _report(column: pa.Array) -> pa.Array:
-    rows = []
+    names, rows = ["n_assign", "n_access", "n_hex", "base_sha256", "spans"], []
     for x in column:
         spans = secret_spans(x.as_py())
         base = [s for s in spans if s[2] != LITERAL]
         counts = Counter(s[2] for s in base)
-        rows.append((counts[ASSIGN], counts[ACCESS], counts[HEX], hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))
-    columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()] * 2)]
-    return pa.StructArray.from_arrays(columns, ["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+        rows.append(dict(zip(names, (counts[ASSIGN], counts[ACCESS], counts[HEX], hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))))
+    return pa.array(rows, pa.struct(list(zip(names, [pa.int64()] * 3 + [pa.string()] * 2))))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,3 +51,16 @@ def test_part_of_a_long_passage(spark):
 def test_empty_benchmark(spark):
     df = spark.createDataFrame([(FILLER,)], "text string")
     assert df.select(leaked_items("text", spark.createDataFrame([], "item_id long, text string"))).first()[0] == []
+
+
+def test_shared_instructions_are_no_leak(spark):
+    def words(i, n):
+        return " ".join("".join(chr(97 + int(d)) for d in str((i * 40 + k) * 7919 + 10_000)) for k in range(n))
+
+    instructions, long_ones = ("Read the " + words(9_000 + n, n) + " and then answer in one word." for n in (12, 39))
+    items = [(i, f"{long_ones if i % 2 else instructions} {words(i, 12)}") for i in range(200)] + [(500, words(500, 20)), (501, words(500, 20))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [FILLER + instructions + FILLER, long_ones + " " + long_ones, FILLER + items[7][1] + FILLER, items[8][1], words(500, 20)]
+    df = spark.createDataFrame(list(enumerate(texts)), "n long, text string")
+    got = df.select("n", leaked_items("text", benchmark).alias("leaks")).orderBy("n").collect()
+    assert [sorted(x.item_id for x in r.leaks) for r in got] == [[], [], [7], [8], [500, 501]]

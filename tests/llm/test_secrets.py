@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import pytest
 
 from rillet.llm.secrets import redacted, secret_spans, secrets
@@ -52,6 +55,21 @@ def test_declarations_with_a_type(declaration):
     assert [declaration[a:b].rstrip("=") for a, b, k in secret_spans(declaration) if k == "literal"] == ["Zx81mQpL07vTr"]
 
 
+@pytest.mark.parametrize("part", ["ab:cd:", "a: b | c", "a: b | c | ", "a : ", "a::b", "x: a[", "key=", "a" * 50 + ": "])
+def test_long_rows_of_names_take_linear_time(part):
+    start = time.process_time()
+    secret_spans(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
+def test_long_fingerprint():
+    random.seed(3)
+    text = ":".join(random.choices([f"{i:02x}" for i in range(256)], k=330_000))
+    start = time.process_time()
+    secret_spans(text)
+    assert time.process_time() - start < 10
+
+
 def test_configuration_syntax():
     text = '{"dbPassphrase": "tR4-nn81!x"}\nexport AUTH_KEY=$HOME_KEY1\nwelcome: "password"\n'
     assert [text[a:b] for a, b, _ in secret_spans(text)] == ["tR4-nn81!x"]
