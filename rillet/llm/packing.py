@@ -12,6 +12,9 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.token_counts import default_tokenizer, token_count
+from rillet.sources.shared_tables import SharedTables
+
 BUCKETS = 16
 BATCH_TOKENS = 32_768
 #: Lengths up to this are told apart exactly; beyond, to this many steps for each doubling.
@@ -21,9 +24,9 @@ EXACT_LENGTHS = 4096
 DEAL = 20_000
 
 
-def token_length(text: Column | str) -> Column:
-    """Words of a text and one end mark; null counts as empty."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^ \t\n\x0B\f\r]+")).cast("long") + 1
+def token_length(text: Column | str, tokenizer: str | None = None) -> Column:
+    """Tokens of a text and one end mark; null counts as empty. ``tokenizer`` is a file as for token counts."""
+    return token_count(text, tokenizer or default_tokenizer()) + 1
 
 
 def length_cell(length: Column) -> Column:
@@ -87,7 +90,8 @@ def pack(documents: DataFrame, length: Column, buckets: int = BUCKETS, batch_tok
     without an id are packed like others. Only ids and lengths are shuffled.
     """
     rows = documents.select("doc_id", length.alias("n_tokens"), F.xxhash64("doc_id", *[c for c in ("text",) if c in documents.columns]).alias("order"))
-    rows = rows.withColumn("cell", length_cell(F.col("n_tokens")))
+    # Texts are read once, for this table; all that follows needs lengths alone.
+    rows = SharedTables(documents.sparkSession, "packing").write(rows, "lengths").withColumn("cell", length_cell(F.col("n_tokens")))
     cells = sorted((r.cell, r["count"]) for r in rows.groupBy("cell").count().collect())
     bounds = best_bounds(cells, buckets)
     parts = max(1, -(-sum(n for _, n in cells) // DEAL))
@@ -106,5 +110,5 @@ def pack(documents: DataFrame, length: Column, buckets: int = BUCKETS, batch_tok
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Buckets and batches for all ``documents`` by their number of words."""
+    """Buckets and batches for all ``documents`` by their number of tokens."""
     return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"), token_length("text"))

@@ -115,9 +115,12 @@ def _start() -> dict[str, np.ndarray]:
     return {k: rng.normal(0, 0.1, s).astype(np.float32) if k in ("context", "to_class", "to_word") else np.zeros(s, np.float32) for k, s in shapes.items()}
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+def _exponentials(x: np.ndarray) -> np.ndarray:
+    """Replace each row by its exponentials, all scaled alike where they are large; returns their sums."""
+    if np.abs(x).max(initial=0) > 40:
+        x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    return x @ np.ones((x.shape[1], 1), x.dtype)
 
 
 @dataclass
@@ -132,7 +135,10 @@ class WindowNetwork:
         p = self.parts
         hidden = np.tanh(sum((p["context"][r] for r in rows), p["shift"]))
         group, word = np.divmod(line[places], CLASSES)
-        return rows, hidden, group, word, _softmax(hidden @ p["to_class"] + p["class"]), _softmax(hidden @ p["to_word"] + p["word"][group])
+        classes, words = hidden @ p["to_class"], hidden @ p["to_word"]
+        classes += p["class"]
+        words += p["word"][group]
+        return rows, hidden, group, word, classes, words
 
     def log_probabilities(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability given its neighbours."""
@@ -140,15 +146,18 @@ class WindowNetwork:
         for first in range(0, len(places), STEP_WORDS):
             *_, group, word, classes, words = self._forward(line, places[first : first + STEP_WORDS])
             every = np.arange(len(group))
-            out.append(np.log(np.maximum(classes[every, group] * words[every, word], 1e-30)))
+            sums = _exponentials(classes) * _exponentials(words)
+            out.append(np.log(np.maximum(classes[every, group] * words[every, word] / sums[:, 0], 1e-30)))
         return np.concatenate(out)
 
     def _move(self, name: str, slope: np.ndarray, rows=slice(None)) -> None:
-        self.squares[name][rows] += slope * slope
-        self.parts[name][rows] -= RATE * slope / np.sqrt(self.squares[name][rows])
+        squares = self.squares[name][rows] + slope * slope
+        self.squares[name][rows] = squares
+        self.parts[name][rows] -= RATE * slope / np.sqrt(squares)
 
     def _move_rows(self, name: str, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
+        # Numbers of two bytes are sorted by radix.
+        order = np.argsort(rows.astype(np.uint16), kind="stable")
         rows = rows[order]
         starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
         self._move(name, np.add.reduceat(slopes[order], starts), rows[starts])
@@ -159,14 +168,19 @@ class WindowNetwork:
         for first in range(0, len(places), STEP_WORDS):
             rows, hidden, group, word, classes, words = self._forward(line, places[first : first + STEP_WORDS])
             every = np.arange(len(group))
+            for shares in (classes, words):
+                shares /= _exponentials(shares)
             classes[every, group] -= 1
             words[every, word] -= 1
             back = (classes @ self.parts["to_class"].T + words @ self.parts["to_word"].T) * (1 - hidden * hidden)
             self._move("to_class", hidden.T @ classes)
             self._move("to_word", hidden.T @ words)
-            self._move("class", classes.sum(axis=0, keepdims=True))
-            self._move("shift", back.sum(axis=0, keepdims=True))
-            self._move_rows("word", group, words)
+            ones = np.ones((1, len(group)), np.float32)
+            self._move("class", ones @ classes)
+            self._move("shift", ones @ back)
+            members = np.zeros((CLASSES, len(group)), np.float32)
+            members[group, every] = 1
+            self._move("word", members @ words)
             for r in rows:
                 self._move_rows("context", r, back)
 

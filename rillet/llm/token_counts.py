@@ -11,12 +11,13 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -77,24 +78,44 @@ def _load(path: str):
     return lambda texts: [len(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+_loaded = lru_cache(1)(_load)
+
+
+def _counts(texts: pa.Array, path: str) -> pa.Array:
+    """Token counts of texts without nulls, encoded some at a time."""
+    counts, first = [], 0
+    ends = pc.cumulative_sum(pc.cast(pc.binary_length(texts), pa.int64())).to_pylist()
+    while first < len(texts):
+        last, size = first + 1, ends[first]
+        while last < len(texts) and ends[last] - size < BLOCK_BYTES:
+            last += 1
+        counts += _loaded(path)(texts[first:last].to_pylist())
+        first = last
+    return pa.array(counts, pa.int64())
+
+
 def _encoder(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = None
         for batch in batches:
-            count = count or _load(path)
-            texts, counts, first = batch.column("text"), [], 0
-            ends = pc.cumulative_sum(pc.cast(pc.binary_length(texts), pa.int64())).to_pylist()
-            while first < len(texts):
-                last, size = first + 1, ends[first]
-                while last < len(texts) and ends[last] - size < BLOCK_BYTES:
-                    last += 1
-                counts += count(texts[first:last].to_pylist())
-                first = last
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("digest"), _counts(batch.column("text"), path)], ["digest", "n_tokens"])
 
     return encode
 
 
+def token_count(text: Column | str, tokenizer: str) -> Column:
+    """The number of tokens of each text, without a cache; null counts as empty."""
+
+    def count(column: pa.Array) -> pa.Array:
+        return _counts(pc.fill_null(column, ""), tokenizer)
+
+    return F.arrow_udf(count, "long")(text)
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def count_tokens(documents: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every text.
 
@@ -131,6 +152,5 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE token counts of ``documents``, with a cache that starts empty."""
     cache = SharedTables(spark, "token-cache").path("cache")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = count_tokens(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer, cache)
+    counts = count_tokens(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_tokenizer(), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

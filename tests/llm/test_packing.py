@@ -48,3 +48,9 @@ def test_cells_are_close_and_few(spark):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), token_length("text")).count() == 0
+
+
+def test_texts_without_spaces_have_their_true_length(spark):
+    df = spark.createDataFrame([(1, "0123456789" * 500), (2, "the end"), (3, None)], "doc_id long, text string")
+    lengths = {r.doc_id: r.n_tokens for r in pack(df, token_length("text")).collect()}
+    assert lengths[1] > 1000 and lengths[2] == 3 and lengths[3] == 1
