@@ -60,6 +60,26 @@ def case_outcomes(patients: DataFrame) -> DataFrame:
     )
 
 
+def occupancy(patients: DataFrame) -> DataFrame:
+    """Patients in hospital per region and day, and those of them in intensive care and on ventilators.
+
+    A stay covers the day of admission and every later day before discharge. Without a
+    discharge date, or with one before admission, its end is unknown and it covers the day of
+    admission only. The register has no dates for intensive care and ventilation, so they
+    count for the whole stay. A repeated row is one patient. Each stay is a row per day before
+    the counts, which the shuffle then moves alone.
+    """
+    admitted, discharged = F.col("Hospital_Admission_Date"), F.col("Hospital_Discharge_Date")
+    yes = lambda c: F.coalesce(F.lower(F.trim(c)) == F.lit("yes"), F.lit(False))
+    stays = patients.select("Patient_ID", "Region", admitted, discharged, "ICU_Admission", "Ventilator_Support").where(admitted.isNotNull()).dropDuplicates(["Patient_ID"])
+    unknown = discharged.isNull() | (discharged < admitted)
+    last = F.when(unknown | (discharged == admitted), admitted).otherwise(F.date_sub(discharged, 1))
+    days = stays.select("Region", yes("ICU_Admission").alias("icu"), yes("Ventilator_Support").alias("ventilator"), unknown.alias("unknown"), F.explode(F.sequence(admitted, last)).alias("day"))
+    return days.groupBy("Region", "day").agg(
+        F.count("*").alias("in_hospital"), F.count_if("icu").alias("in_icu"), F.count_if("ventilator").alias("on_ventilator"), F.count_if("unknown").alias("unknown_end")
+    )
+
+
 def hospitalization_conflicts(patients: DataFrame) -> DataFrame:
     """Distinct rows whose Hospitalized flag disagrees with the presence of an admission date."""
     flagged_yes = F.coalesce(F.lower(F.trim(F.col("Hospitalized"))) == F.lit("yes"), F.lit(False))
@@ -130,6 +150,11 @@ def regional_case_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_outcomes(read_table(spark, tables_dir, "patients"))
 
 
+def hospital_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily hospital load of each region."""
+    return occupancy(read_table(spark, tables_dir, "patients"))
+
+
 def patient_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported deaths with their death date."""
     return deaths(read_table(spark, tables_dir, "patients"))
@@ -187,3 +212,19 @@ SELECT CAST(year(month_start) AS SMALLINT) AS YearNumber,
        coalesce(d.n, 0) AS deaths, coalesce(a.n, 0) AS admissions
 FROM months LEFT JOIN d ON d.m = months.month_start LEFT JOIN a ON a.m = months.month_start
 """
+
+HOSPITAL_OCCUPANCY_SQL = """
+WITH stays AS (
+  SELECT DISTINCT Patient_ID, Region, Hospital_Admission_Date AS a, Hospital_Discharge_Date AS d,
+         coalesce(lower(trim(ICU_Admission, ' ')) = 'yes', false) AS icu,
+         coalesce(lower(trim(Ventilator_Support, ' ')) = 'yes', false) AS ventilator
+  FROM patients WHERE Hospital_Admission_Date IS NOT NULL
+), days AS (
+  SELECT Region, icu, ventilator, d IS NULL OR d < a AS open,
+         unnest(range(a::TIMESTAMP, greatest(coalesce(d, a), a + 1)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day
+  FROM stays
+)
+SELECT Region, day, count(*) AS in_hospital, count(*) FILTER (icu) AS in_icu,
+       count(*) FILTER (ventilator) AS on_ventilator, count(*) FILTER (open) AS unknown_end
+FROM days GROUP BY Region, day
+"""

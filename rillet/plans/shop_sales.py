@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.dates import calendar_attributes
 from rillet.operators.dedupe import survivor_map
 from rillet.plans.cleaning import (
     CUSTOMERS, DEFAULT_OPTIONS, ORDER_ITEMS, ORDERS, PRODUCTS, CleanOptions, CleanSpec, clean_table, dedupe_columns, prepare,
@@ -58,6 +59,32 @@ def load_sales(customers: DataFrame, orders: DataFrame, items: DataFrame, produc
     return write_version(lines.where("matched").select(*FACT_COLUMNS), f"{target_root}/sales"), quarantine
 
 
+def category_margins(sales: DataFrame, products: DataFrame, undated: DataFrame) -> DataFrame:
+    """Revenue, cost and margin of each product category and month of order.
+
+    ``sales`` are sales facts, ``products`` the cleaned products with their ``cost``, of which
+    0 is unknown. Lines of unknown cost count as ``uncosted_revenue`` and have no margin. Orders
+    in ``undated`` (``order_id``) came without a date and count under a NULL month.
+    """
+    costs = products.select("product_id", F.nullif("cost", F.lit(0.0)).alias("unit_cost"))
+    lines = sales.join(costs, "product_id", "left").join(undated.select("order_id", F.lit(True).alias("undated")), "order_id", "left")
+    cost, month = F.col("quantity") * F.col("unit_cost"), calendar_attributes(F.to_date(F.when(F.col("undated").isNull(), F.col("order_date"))))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    return lines.groupBy(F.trim("category").alias("category"), *[month[c].alias(c) for c in ("YearNumber", "MonthNumber")]).agg(
+        total(F.col("line_total")).alias("revenue"),
+        total(F.when(F.col("unit_cost").isNull(), F.col("line_total"))).alias("uncosted_revenue"),
+        total(cost).alias("cost"),
+        total(F.col("line_total") - cost).alias("margin"),
+    )
+
+
+def category_margin_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories earn money, by month, from newly loaded sales facts."""
+    undated = read_table(spark, tables_dir, "shop_orders").where("order_date is null")
+    products = clean_table(read_table(spark, tables_dir, "shop_products"), PRODUCTS, RUN_TIME, CleanOptions(dedupe_defaulted=False))
+    return category_margins(shop_sales_load(spark, tables_dir), products, undated)
+
+
 def shop_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the sales facts of the shop tables into a new folder and read them back."""
     customers, orders, items, products = (read_table(spark, tables_dir, f"shop_{t}") for t in ("customers", "orders", "order_items", "products"))

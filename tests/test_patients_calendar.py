@@ -17,6 +17,7 @@ CASES = [
     (P.patient_hospitalizations, P.PATIENT_HOSPITALIZATIONS_SQL),
     (P.hospitalization_flag_conflicts, P.HOSPITALIZATION_CONFLICTS_SQL),
     (P.patient_events_by_month, P.PATIENT_EVENTS_BY_MONTH_SQL),
+    (P.hospital_occupancy, P.HOSPITAL_OCCUPANCY_SQL),
     (C.calendar_for_series, C.CALENDAR_FOR_SERIES_SQL),
     (C.series_on_calendar, C.SERIES_ON_CALENDAR_SQL),
 ]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from rillet.plans.patients import case_outcomes
-from rillet.plans.shop_sales import load_sales
+from rillet.plans.patients import case_outcomes, occupancy
+from rillet.plans.shop_sales import category_margin_monthly, category_margins, load_sales, shop_sales_load
 from rillet.sources.tables import SCHEMAS
 
 NOW = dt.datetime(2027, 1, 1)
@@ -56,3 +56,29 @@ def test_case_outcomes(spark):
     )
     got = {tuple(r) for r in case_outcomes(patients).collect()}
     assert got == {("North", 2022, 3, 2, 1, 1), ("North", None, None, 1, 0, 0), (None, 2022, 3, 1, 0, 1)}
+
+
+def test_category_margins(spark):
+    """A line of known cost, one without, one whose product is unknown, and one of an order without a date."""
+    sales = [(1, 1, " toys", DAY, 2, 10.0), (2, 2, "toys", DAY, 1, 4.0), (3, 9, "maps", DAY, 1, 3.0), (4, 1, "toys", NOW, 3, 6.0)]
+    sales = spark.createDataFrame(sales, "order_id long, product_id long, category string, order_date timestamp_ntz, quantity int, line_total double")
+    products = spark.createDataFrame([(1, 1.5), (2, 0.0)], "product_id long, cost double")
+    got = category_margins(sales, products, spark.createDataFrame([(4,)], "order_id long")).collect()
+    assert {tuple(r) for r in got} == {("toys", 2026, 1, 14.0, 4.0, 3.0, 7.0), ("maps", 2026, 1, 3.0, 3.0, 0.0, 0.0), ("toys", None, None, 6.0, 0.0, 4.5, 1.5)}
+
+
+def test_margins_cover_all_revenue(spark, sf0001):
+    sales = sum(r.line_total for r in shop_sales_load(spark, sf0001).select("line_total").collect())
+    rows = category_margin_monthly(spark, sf0001).collect()
+    assert abs(sum(r.revenue for r in rows) - sales) < 1e-6 * sales
+    assert all(abs(r.revenue - r.uncosted_revenue - r.cost - r.margin) < 1e-6 * (1 + r.revenue + r.cost) for r in rows)
+    assert len(rows) == len({tuple(r)[:3] for r in rows})
+
+
+def test_occupancy(spark):
+    """Stays of two days, within a day, without an end, and with an end before admission."""
+    day = lambda n: dt.date(2022, 3, n)
+    stays = [(1, day(1), day(3), "yes "), (2, day(2), day(2), "No"), (3, day(2), None, None), (4, day(4), day(1), "Yes"), (5, None, day(9), "Yes")]
+    rows = [{"Patient_ID": i, "Hospital_Admission_Date": a, "Hospital_Discharge_Date": b, "ICU_Admission": icu} for i, a, b, icu in stays]
+    got = {tuple(r) for r in occupancy(_table(spark, "patients", *rows, rows[0])).collect()}
+    assert got == {(None, day(1), 1, 1, 0, 0), (None, day(2), 3, 1, 0, 1), (None, day(4), 1, 1, 0, 1)}
