@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.decontamination import leaked_items
+from rillet.llm.decontamination import leaked_items, text_digest
 from rillet.llm.near_duplicates import near_duplicates
 from rillet.llm.packing import pack, token_length
 from rillet.llm.secrets import redacted
 from rillet.llm.toxicity import THRESHOLD, held_out, toxicity_score, train
+from rillet.operators.broadcast import broadcast_if_small
 from rillet.sources.shared_tables import SharedTables
 
 
@@ -38,7 +39,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no question of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.where(F.size(leaked_items("text", benchmark)) == 0)
+    leaked, _ = broadcast_if_small(leaked_items(docs, benchmark).select("digest").distinct())
+    return docs.join(leaked, text_digest(docs["text"]) == leaked["digest"], "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
