@@ -50,6 +50,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders under ``root``, oldest first."""
     fs, hroot = _hadoop_path(spark, root)

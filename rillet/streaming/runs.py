@@ -20,6 +20,7 @@ from rillet.streaming.series_stream import (
     start_landing_stream,
     start_refresh_stream,
 )
+from rillet.streaming.sources import table_landing
 
 
 def series_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,14 +28,15 @@ def series_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_root(spark, "series-refresh-stream")
     store_root = f"{root}/store"
     seed_store(spark, store_root, read_table(spark, tables_dir, "series_values"))
+    landing, files = table_landing(spark, tables_dir, "payloads")
     query = start_refresh_stream(
         spark,
-        tables_dir,
+        landing,
         read_table(spark, tables_dir, "series_catalog"),
         store_root,
         checkpoint=f"{root}/checkpoint",
         status_log=f"{root}/status",
-        file_glob="payloads.parquet",
+        file_glob=files,
     )
     query.awaitTermination()
     return read_store(spark, store_root).select(*STORE_COLUMNS)
@@ -44,8 +46,9 @@ def observation_landing_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream the landed payloads into an append-only observations table."""
     root = scratch_root(spark, "observation-landing")
     target = f"{root}/observations"
+    landing, files = table_landing(spark, tables_dir, "payloads")
     query = start_landing_stream(
-        spark, tables_dir, target, checkpoint=f"{root}/checkpoint", file_glob="payloads.parquet"
+        spark, landing, target, checkpoint=f"{root}/checkpoint", file_glob=files
     )
     query.awaitTermination()
     return spark.read.parquet(target).select(*OBSERVATION_COLUMNS)
@@ -55,9 +58,10 @@ def clean_orders_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order table through incremental cleaning."""
     root = scratch_root(spark, "orders-incremental")
     target = f"{root}/orders"
+    landing, files = table_landing(spark, tables_dir, "shop_orders")
     query = start_orders_stream(
-        spark, tables_dir, target, checkpoint=f"{root}/checkpoint", now=RUN_TIME,
-        file_glob="shop_orders.parquet",
+        spark, landing, target, checkpoint=f"{root}/checkpoint", now=RUN_TIME,
+        file_glob=files,
     )
     query.awaitTermination()
     return cleaned_orders(spark, target)

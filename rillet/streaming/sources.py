@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.sources.tables import SCHEMAS
+from rillet.sources.sinks import is_folder
+from rillet.sources.tables import SCHEMAS, table_path
+
+
+def table_landing(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder in which the files of ``table`` land, and their glob if other tables share it.
+
+    A table is a folder of files or, beside the other tables, one file.
+    """
+    path = table_path(tables_dir, table)
+    return (path, None) if is_folder(spark, path) else (tables_dir, path.rsplit("/", 1)[1])
 
 
 def table_stream(

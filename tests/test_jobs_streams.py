@@ -15,6 +15,7 @@ from rillet.plans.cleaning_run import run_cleaning
 from rillet.plans.series_run import read_store, run_refresh, seed_store, series_store
 from rillet.sources.sinks import committed_versions, read_current, write_version
 from rillet.sources.tables import SCHEMAS, read_table
+from rillet.streaming import runs
 from rillet.streaming.orders_stream import cleaned_orders, merge_batch, start_orders_stream, survivors
 from rillet.streaming.series_stream import start_landing_stream, start_refresh_stream
 
@@ -131,6 +132,17 @@ def test_landing_stream_lands_each_fetch_once(spark, sf001, scratch):
     assert spark.read.parquet(target).count() == got.count()
 
 
+@pytest.mark.parametrize("run,batch,table", [
+    (runs.observation_landing_stream, S.clean_observations, "payloads"),
+    (runs.series_refresh_stream, S.series_refresh_result, "payloads"),
+    (runs.clean_orders_incremental, C.clean_orders, "shop_orders"),
+])
+def test_runs_stream_tables_kept_as_folders(spark, sf0001, scratch, run, batch, table):
+    for name in {table, "series_catalog", "series_values"}:
+        read_table(spark, sf0001, name).repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    assert _rows(run(spark, scratch)) == _rows(batch(spark, sf0001)) != []
+
+
 def test_orders_stream_equals_batch_cleaning(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     _land_in_parts(spark, sf001, "shop_orders", landing, 4)
