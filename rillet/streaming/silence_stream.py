@@ -17,7 +17,7 @@ from rillet.operators.broadcast import broadcast_if_small
 from rillet.sources import payloads as P
 from rillet.sources.sinks import read_current, scratch_root, write_version
 from rillet.sources.tables import read_table
-from rillet.streaming.sources import table_stream
+from rillet.streaming.sources import table_landing, table_stream
 
 #: Days between two deliveries of a series that are no silence, by its frequency.
 ALLOWED_DAYS = {"D": 3, "W": 7, "M": 31, "Q": 92, "A": 366}
@@ -82,5 +82,6 @@ def start_silence_watch(
 def silent_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silences of all cataloged series in the landed payloads."""
     root, catalog = scratch_root(spark, "silent-series"), read_table(spark, tables_dir, "series_catalog")
-    start_silence_watch(spark, tables_dir, catalog, root, file_glob="payloads.parquet").awaitTermination()
+    landing, files = table_landing(spark, tables_dir, "payloads")
+    start_silence_watch(spark, landing, catalog, root, file_glob=files).awaitTermination()
     return read_current(spark, f"{root}/silences")

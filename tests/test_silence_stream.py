@@ -56,3 +56,9 @@ def test_silences_of_the_tables(spark, sf0001):
         elif (end - dates[-1]).days > allowed:
             expected.append((r.series_id, dates[-1], None, (end - dates[-1]).days))
     assert normalized(silent_series(spark, sf0001).collect()) == normalized(expected)
+
+
+def test_payloads_kept_as_a_folder(spark, sf0001, scratch):
+    for name in ("payloads", "series_catalog"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    assert normalized(silent_series(spark, scratch).collect()) == normalized(silent_series(spark, sf0001).collect())
