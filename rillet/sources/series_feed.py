@@ -6,7 +6,8 @@ which the n-th response of a series answers the n-th request for it. The offset
 stream names each series' next request, so a restarted stream asks for nothing twice.
 
 Every request gives one row, failed ones too, so a series that fails never holds up the
-others. A request is given up after ``timeout`` seconds (10) and then counts as failed with
+others: a task that answers for many recorded series goes on with the rest while one
+pauses. A request is given up after ``timeout`` seconds (10) and then counts as failed with
 status 408. After each failure in a row the pause before the next request doubles, from
 ``pause`` seconds (1) up to ``LONGEST_PAUSE``.
 
@@ -16,11 +17,13 @@ once every ``interval`` seconds (a day).
 
 from __future__ import annotations
 
+import heapq
 import json
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from concurrent.futures import TimeoutError as GivenUp
+from functools import partial
 
 import pyarrow.parquet as pq
 from pyarrow import fs
@@ -33,6 +36,8 @@ from rillet.sources.series_api import PAYLOAD_DDL, SeriesApiReader, SeriesPartit
 LONGEST_PAUSE = 300.0
 NO_ANSWER = 408
 DAY = 86_400
+#: Recorded text that one task answers with, if no single response is longer.
+TASK_BYTES = 16 << 20
 ANSWER = ["fetch_id", "series_id", "fetched_at", "http_status", "body"]
 
 
@@ -47,9 +52,12 @@ def write_recording(payloads: DataFrame, path: str) -> None:
     order = Window.partitionBy("series_id").orderBy("fetched_at", "fetch_id")
     numbers = payloads.select("fetch_id", "series_id", "fetched_at").dropDuplicates(["fetch_id"]).select("fetch_id", (F.row_number().over(order) - 1).cast("long").alias("request"))
     place = ["series_id", "request"]
-    once.join(numbers, "fetch_id").repartitionByRange(*place).sortWithinPartitions(*place).write.parquet(f"{path}/responses")
-    written = payloads.sparkSession.read.parquet(f"{path}/responses").select(*place, F.col("_metadata.file_name").alias("file"))
-    written.groupBy("series_id", "file").agg(F.min("request").alias("first"), (F.max("request") + 1).alias("end")).coalesce(1).write.parquet(f"{path}/index")
+    ordered = once.join(numbers, "fetch_id").withColumn("bytes", F.coalesce(F.octet_length("body"), F.lit(0))).repartitionByRange(*place).sortWithinPartitions(*place)
+    # A task reads only the row groups that hold its requests.
+    ordered.write.option("parquet.block.size", TASK_BYTES).parquet(f"{path}/responses")
+    written = payloads.sparkSession.read.parquet(f"{path}/responses").select(*place, "bytes", F.col("_metadata.file_name").alias("file"))
+    spans = written.groupBy("series_id", "file").agg(F.min("request").alias("first"), (F.max("request") + 1).alias("end"), F.sum("bytes").alias("bytes"))
+    spans.coalesce(1).write.parquet(f"{path}/index")
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -57,11 +65,37 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class Requests(InputPartition):
-    """The requests ``first`` to ``end`` (exclusive) for a series, and the file that answers them, if recorded."""
+    """The requests ``first`` to ``end`` (exclusive) for a series."""
 
-    def __init__(self, series_id: str, first: int, end: int, file: str | None = None):
-        super().__init__((series_id, first, end, file))
-        self.series_id, self.first, self.end, self.file = series_id, first, end, file
+    def __init__(self, series_id: str, first: int, end: int):
+        super().__init__((series_id, first, end))
+        self.series_id, self.first, self.end = series_id, first, end
+
+
+class RecordedRequests(InputPartition):
+    """Requests for neighbouring series, all answered by one file of a recording."""
+
+    def __init__(self, file: str, requests: list[Requests]):
+        super().__init__(file)
+        self.file, self.requests = file, requests
+
+
+def recorded_requests(index: list[dict], start: dict, end: dict) -> list[RecordedRequests]:
+    """The requests from ``start`` to ``end`` in groups with up to ``TASK_BYTES`` of answers."""
+    groups: list[RecordedRequests] = []
+    filled = 0
+    for row in sorted(index, key=lambda r: (r["file"], r["series_id"])):
+        series, each = row["series_id"], row["bytes"] / (row["end"] - row["first"])
+        stop, step = min(row["end"], end.get(series, 0)), max(1, int(TASK_BYTES / max(each, 1)))
+        for first in range(max(row["first"], start.get(series, 0)), stop, step):
+            requests = Requests(series, first, min(first + step, stop))
+            size = each * (requests.end - first)
+            if not groups or groups[-1].file != row["file"] or filled + size > TASK_BYTES:
+                groups.append(RecordedRequests(row["file"], []))
+                filled = 0
+            groups[-1].requests.append(requests)
+            filled += size
+    return groups
 
 
 class SeriesFeedReader(DataSourceStreamReader):
@@ -90,38 +124,48 @@ class SeriesFeedReader(DataSourceStreamReader):
         if self.recording is None:
             # A response holds the whole history, so one request makes up for all that were missed.
             return [Requests(s, n - 1, n) for s, n in end.items() if n > start.get(s, 0)]
-        pieces = [Requests(r["series_id"], max(r["first"], start.get(r["series_id"], 0)), min(r["end"], end.get(r["series_id"], 0)), r["file"]) for r in self._index()]
-        return [p for p in pieces if p.first < p.end]
+        return recorded_requests(self._index(), start, end)
 
-    def _client(self, requests: Requests) -> Callable[[int], tuple]:
+    def _live(self, requests: Requests) -> Callable[[int], tuple]:
         """A function from the number of a request to its ``fetch_id, series_id, fetched_at, http_status, body``."""
-        if requests.file is None:
-            api = SeriesApiReader(self.options)
-
-            def ask(number: int) -> tuple:
-                *ids, status, body = next(api.read(SeriesPartition(requests.series_id)))
-                return (*ids, NO_ANSWER if status is None and body is None else status, body)
-
-            return ask
-        system, path = _open(f"{self.recording}/responses/{requests.file}")
-        wanted = [("series_id", "==", requests.series_id), ("request", ">=", requests.first), ("request", "<", requests.end)]
-        recorded = pq.read_table(path, filesystem=system, filters=wanted).sort_by("request").select(ANSWER)
-        return lambda number: tuple(recorded.slice(number - requests.first, 1).to_pylist()[0].values())
-
-    def read(self, partition: Requests) -> Iterator[tuple]:
-        return answers(self._client(partition), partition, self.timeout, self.pause)
+        api = SeriesApiReader(self.options)
+
+        def ask(number: int) -> tuple:
+            *ids, status, body = next(api.read(SeriesPartition(requests.series_id)))
+            return (*ids, NO_ANSWER if status is None and body is None else status, body)
+
+        return ask
+
+    def _recorded(self, group: RecordedRequests) -> Callable[[str, int], tuple]:
+        """The same from a series and the number of a request for it."""
+        system, path = _open(f"{self.recording}/responses/{group.file}")
+        series = sorted({r.series_id for r in group.requests})
+        wanted = [
+            ("series_id", ">=", series[0]), ("series_id", "<=", series[-1]), ("series_id", "in", series),
+            ("request", ">=", min(r.first for r in group.requests)), ("request", "<", max(r.end for r in group.requests)),
+        ]
+        recorded = pq.read_table(path, filesystem=system, filters=wanted)
+        places = {place: i for i, place in enumerate(zip(*(recorded[c].to_pylist() for c in ("series_id", "request"))))}
+        found = recorded.select(ANSWER)
+        return lambda series_id, number: tuple(found.slice(places[series_id, number], 1).to_pylist()[0].values())
+
+    def read(self, partition: Requests | RecordedRequests) -> Iterator[tuple]:
+        if isinstance(partition, Requests):
+            return answers(self._live(partition), partition, self.timeout, self.pause)
+        ask = self._recorded(partition)
+        return in_turn([_steps(partial(ask, r.series_id), r, self.timeout, self.pause) for r in partition.requests])
 
 
 def failed(status: int | None) -> bool:
     return status is not None and not 200 <= status <= 299
 
 
-def answers(ask: Callable[[int], tuple], requests: Requests, timeout: float, pause: float) -> Iterator[tuple]:
-    """A row for each of the requests: its number and the answer, or status 408 without one in time."""
+def _steps(ask: Callable[[int], tuple], requests: Requests, timeout: float, pause: float) -> Iterator[tuple | float]:
+    """The rows of ``answers``, and before each retry the seconds to pause."""
     failures, pool = 0, ThreadPoolExecutor(1)
     for number in range(requests.first, requests.end):
         if failures:
-            time.sleep(min(pause * 2 ** (failures - 1), LONGEST_PAUSE))
+            yield min(pause * 2 ** (failures - 1), LONGEST_PAUSE)
         try:
             answer = pool.submit(ask, number).result(timeout)
         except GivenUp:
@@ -134,6 +178,28 @@ def answers(ask: Callable[[int], tuple], requests: Requests, timeout: float, pau
     pool.shutdown(wait=False)
 
 
+def answers(ask: Callable[[int], tuple], requests: Requests, timeout: float, pause: float) -> Iterator[tuple]:
+    """A row for each of the requests: its number and the answer, or status 408 without one in time."""
+    for step in _steps(ask, requests, timeout, pause):
+        if isinstance(step, float):
+            time.sleep(step)
+        else:
+            yield step
+
+
+def in_turn(series: list[Iterator[tuple | float]]) -> Iterator[tuple]:
+    """The rows of all ``series``; while one pauses, the others go on."""
+    due = [(0.0, i) for i in range(len(series))]
+    while due:
+        at, i = heapq.heappop(due)
+        time.sleep(max(0.0, at - time.monotonic()))
+        for step in series[i]:
+            if isinstance(step, float):
+                heapq.heappush(due, (time.monotonic() + step, i))
+                break
+            yield step
+
+
 class SeriesFeed(DataSource):
     """``spark.readStream.format("series_feed")``: one row for each request, with its number in the series."""
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import threading
 import time
 
-from rillet.sources.series_feed import Requests, answers, write_recording
+from rillet.sources.series_feed import TASK_BYTES, Requests, SeriesFeedReader, answers, recorded_requests, write_recording
 from rillet.sources.tables import SCHEMAS
 from rillet.streaming.fetch_stream import fetched_responses, series_fetch_incremental, start_fetch_stream
 from tests.oracle import normalized
@@ -33,7 +35,9 @@ def test_restart_fetches_nothing_twice(spark, scratch):
 
 def test_pauses_grow_and_requests_are_given_up(monkeypatch):
     pauses, wait = [], time.sleep
-    monkeypatch.setattr("rillet.sources.series_feed.time.sleep", pauses.append)
+    here = threading.get_ident()
+    # Threads of the Spark session sleep too; their pauses stay real and are not counted.
+    monkeypatch.setattr("rillet.sources.series_feed.time.sleep", lambda s: pauses.append(s) if threading.get_ident() == here else wait(s))
 
     def ask(number):
         if number == 3:
@@ -46,6 +50,24 @@ def test_pauses_grow_and_requests_are_given_up(monkeypatch):
     assert pauses == [2.0, 4.0, 2.0, 4.0]
 
 
+def test_many_series_share_a_task(spark, scratch):
+    """Neither a file nor a list of all series is read once for each series, and a pause holds up no other series."""
+    rows = [_response(i, f"S{i % 300:03}", 1 + i // 300, 500 if i == 0 else 200) for i in range(600)]
+    write_recording(spark.createDataFrame(rows, SCHEMAS["payloads"]).coalesce(1), f"{scratch}/recording")
+    reader = SeriesFeedReader({"series": json.dumps([f"S{i:03}" for i in range(300)]), "recording": f"{scratch}/recording", "pause": "0.5"})
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(tasks) == len({t.file for t in tasks}) < 20
+    got = [list(reader.read(t)) for t in tasks]
+    assert sorted((r[2], r[0], r[1]) for task in got for r in task) == sorted((r[1], i // 300, r[0]) for i, r in enumerate(rows))
+    assert [task[-1][:3] for task in got if any(r[4] == 500 for r in task)] == [(1, 300, "S000")]
+
+
+def test_long_series_are_split_over_tasks():
+    index = [{"series_id": s, "file": "f", "first": 2, "end": end, "bytes": size} for s, end, size in (("A", 10, 4 * TASK_BYTES), ("B", 3, 9), ("C", 4, 0))]
+    tasks = recorded_requests(index, {"A": 3, "C": 4}, {"A": 10, "B": 3, "C": 4})
+    assert [[(r.series_id, r.first, r.end) for r in t.requests] for t in tasks] == [[("A", 3, 5)], [("A", 5, 7)], [("A", 7, 9)], [("A", 9, 10), ("B", 2, 3)]]
+
+
 def test_live_requests_once_an_interval(spark, scratch):
     for name in ("A", "B"):
         with open(f"{scratch}/{name}.json", "w") as file:
