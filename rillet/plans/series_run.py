@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.plans.series import STORE_COLUMNS, catalog_filter, latest_valid, status_by_series, upserted
+from rillet.plans.series import STORE_COLUMNS, catalog_filter, status_by_series, upserted
 from rillet.sources.parted_table import PartedTable
+from rillet.sources.payloads import observations, with_typed
 from rillet.sources.sinks import append_rows, current_version, scratch_root
 from rillet.sources.tables import SCHEMAS, read_table
 
@@ -46,14 +48,19 @@ def run_refresh(
 
     Returns the path of the committed list of folders; ``read_store`` reads the rows.
     """
-    incoming = catalog_filter(latest_valid(payloads), catalog)
-    path = series_store(spark, store_root).upsert(incoming, upserted, label)
-    if status_log is not None:
-        status = status_by_series(payloads, catalog).withColumn(
-            "run_at", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")
-        )
-        append_rows(status.withColumn("version", F.lit(path)), status_log)
-    return path
+    # Reading the bodies takes longest, and the store and the status both need them.
+    payloads = with_typed(payloads).persist(StorageLevel.DISK_ONLY)
+    try:
+        incoming = catalog_filter(observations(payloads), catalog)
+        path = series_store(spark, store_root).upsert(incoming, upserted, label)
+        if status_log is not None:
+            status = status_by_series(payloads, catalog).withColumn(
+                "run_at", F.lit(now or dt.datetime.now()).cast("timestamp_ntz")
+            )
+            append_rows(status.withColumn("version", F.lit(path)), status_log)
+        return path
+    finally:
+        payloads.unpersist()
 
 
 def seed_store(spark: SparkSession, store_root: str, rows: DataFrame) -> str:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,11 +55,13 @@ def merge_batch(
 ) -> str:
     """Merge one batch of raw orders into the survivors table; returns the new version."""
     prepared = prepare(batch, ORDERS, now, options).withColumn(MONTH, F.trunc("order_date", "month"))
-    return survivors(spark, target_root).upsert(
-        prepared.select(*SURVIVORS_SCHEMA.names),
-        lambda kept, new: dedupe_stage(kept.unionByName(new), ORDERS, options),
-        label,
-    )
+    prepared = prepared.select(*SURVIVORS_SCHEMA.names).persist(StorageLevel.DISK_ONLY)
+    try:
+        return survivors(spark, target_root).upsert(
+            prepared, lambda kept, new: dedupe_stage(kept.unionByName(new), ORDERS, options), label
+        )
+    finally:
+        prepared.unpersist()
 
 
 def start_orders_stream(

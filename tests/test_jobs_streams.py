@@ -80,6 +80,25 @@ def test_tied_fetches_settle_alike_in_any_order(spark, scratch, order):
     assert [(r.series_id, r.value, r.fetch_id) for r in read_store(spark, root).collect()] == [("A", 9.0, 9)]
 
 
+def test_refresh_reads_each_body_once(spark, scratch):
+    """Made-up payloads; the store and the status log both need their observations."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(body):
+        reads.add(1)
+        return body
+
+    rows = [_payload(1, "A", "2025-12-01", 1), _payload(2, "B", "2025-12-01", "n/a"), _payload(3, "B", "2025-12-02", 2)]
+    payloads = spark.createDataFrame(rows, SCHEMAS["payloads"]).withColumn("body", F.udf(read, "string")("body"))
+    catalog = spark.createDataFrame([("A",), ("B",), ("C",)], "series_id string")
+    root, log = os.path.join(scratch, "store"), os.path.join(scratch, "status")
+    run_refresh(spark, payloads, catalog, root, log)
+    assert reads.value == len(rows)
+    assert sorted((r.series_id, r.value) for r in read_store(spark, root).collect()) == [("A", 1.0), ("B", 2.0)]
+    status = spark.read.parquet(log).select("series_id", "payloads", "usable_payloads", "valid_rows", "status")
+    assert _rows(status) == [("A", 1, 1, 1, "ok"), ("B", 2, 2, 1, "ok"), ("C", 0, 0, 0, "no_payload")]
+
+
 def test_refresh_rewrites_only_series_with_new_values(spark, scratch):
     """Made-up payloads: the second run has values for B alone."""
     root = os.path.join(scratch, "store")
